@@ -313,3 +313,17 @@ def ingest_stores(spark, root):
 def ingest_exchange_rates(spark, root):
     out = ig.ingest_exchange_rates(spark, root, ig.new_run_folder(spark, "ingest_exchange_rates"))
     return spark.read.parquet(out.table)
+
+
+# Incremental merge.
+def merge_order_lines_increment(spark, root):
+    """Merge the order line log into a current-lines table one arrival year at
+    a time, as a scheduled incremental load would, and return the table."""
+    from tillroll.streaming.increments import merge_order_lines_increment as merge, yearly_intervals
+    from tillroll.streaming.upsert import read_target
+
+    folder = ig.new_run_folder(spark, "merge_order_lines_increment")
+    raw = read_table(spark, root, "order_lines")
+    target = f"{folder}/order_lines"
+    merge(raw, yearly_intervals(raw), target, f"{folder}/quarantine", f"{folder}/progress")
+    return read_target(spark, target).drop("order_block")

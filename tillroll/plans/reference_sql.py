@@ -1,6 +1,6 @@
 """DuckDB reference SQL for the analyses.
 
-Each ``sql/<name>.sql`` states, independently of the Spark code, what the
+Each ``sql/<name>.sql`` (in the package of the analysis) states, independently of the Spark code, what the
 analysis of that name returns, over views named after the five raw tables.
 The statements may use three shared relations, defined here once:
 
@@ -55,11 +55,18 @@ daily_rates AS (
 """
 
 
+# Packages whose ``sql`` folder holds reference statements, beside their code.
+SQL_PACKAGES = ("tillroll.plans", "tillroll.sources", "tillroll.streaming")
+
+
 @lru_cache(maxsize=None)
 def reference_sql_for(name: str) -> str | None:
     """The complete DuckDB statement for analysis ``name``, or None."""
-    path = resources.files("tillroll.plans").joinpath("sql", f"{name}.sql")
-    if not path.is_file():
+    for package in SQL_PACKAGES:
+        path = resources.files(package).joinpath("sql", f"{name}.sql")
+        if path.is_file():
+            break
+    else:
         return None
     body = path.read_text(encoding="utf-8").strip().rstrip(";")
     return f"WITH {SHARED_RELATIONS.strip()}\nSELECT * FROM (\n{body}\n)"
