@@ -327,3 +327,32 @@ def merge_order_lines_increment(spark, root):
     target = f"{folder}/order_lines"
     merge(raw, yearly_intervals(raw), target, f"{folder}/quarantine", f"{folder}/progress")
     return read_target(spark, target).drop("order_block")
+
+
+# Models.
+def customer_kmeans_segments(spark, root, k: int = 4):
+    from tillroll.plans.models import customer_kmeans_segments as segments
+
+    t = _t(spark, root)
+    return segments(_lines(spark, root), t.products, t.customers, k)
+
+
+def repeat_purchase_propensity(spark, root):
+    from tillroll.plans.models import repeat_purchase_propensity as propensity
+
+    t = _t(spark, root)
+    return propensity(_lines(spark, root), t.products, t.customers)
+
+
+def daily_volume_forecast(spark, root, horizon_days: int = 28):
+    from tillroll.plans.models import daily_volume_forecast as forecast
+
+    return forecast(_lines(spark, root), _t(spark, root).products, horizon_days)
+
+
+# All reports.
+def refresh_reports(spark, root):
+    """Run the ingest jobs and every report into a fresh folder; one row per output."""
+    from tillroll.refresh import refresh_reports as refresh
+
+    return refresh(spark, root, ig.new_run_folder(spark, "refresh_reports"))

@@ -43,13 +43,15 @@ def current_lines(order_lines: DataFrame) -> DataFrame:
     )
 
 
-# The validity rules of an order line, in the order they are reported.
-LINE_RULES = (
-    ("null_order_number", F.col("order_number").isNull()),
-    ("null_product", F.col("product_key").isNull()),
-    ("null_quantity", F.col("quantity").isNull()),
-    ("nonpositive_quantity", F.col("quantity") < 1),
-)
+def line_rules() -> list[tuple[str, F.Column]]:
+    """The validity rules of an order line, in the order they are reported:
+    (name, condition that breaks the rule)."""
+    return [
+        ("null_order_number", F.col("order_number").isNull()),
+        ("null_product", F.col("product_key").isNull()),
+        ("null_quantity", F.col("quantity").isNull()),
+        ("nonpositive_quantity", F.col("quantity") < 1),
+    ]
 
 
 def split_valid_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,7 +63,7 @@ def split_valid_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     rule the line breaks.
     """
     failed = F.concat_ws(
-        ",", *[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in LINE_RULES]
+        ",", *[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in line_rules()]
     )
     tagged = lines.withColumn("failed_rule", failed)
     valid = tagged.where(F.col("failed_rule") == "").drop("failed_rule")
