@@ -179,6 +179,11 @@ def store_basket_stats(spark, root):
     return st.store_basket_stats(order_summary(spark, root))
 
 
+def store_age_sales(spark, root):
+    t = _t(spark, root)
+    return st.store_age_sales(_lines(spark, root), t.products, t.stores)
+
+
 def store_scorecard(spark, root):
     t = _t(spark, root)
     return st.store_scorecard(_lines(spark, root), t.products, t.stores)

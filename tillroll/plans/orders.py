@@ -15,8 +15,9 @@ from tillroll.sources.schemas import MONEY_TYPE, RATE_TYPE
 def orders_per_customer(lines: DataFrame) -> DataFrame:
     """Order lines with an order number per customer, largest count first.
 
-    Counts lines, not distinct orders, as the original report did: an order of
-    three lines counts three. Sorted by count descending, then customer key."""
+    Counts lines, not distinct orders (the line-count definition of the
+    report): an order of three lines counts three. Sorted by count descending,
+    then customer key."""
     return (
         lines.groupBy("customer_key")
         .agg(F.count("order_number").alias("total_orders"))
@@ -89,7 +90,8 @@ def order_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def order_total_usd(lines: DataFrame, products: DataFrame, exchange_rates: DataFrame) -> DataFrame:
     """Per order (NULL a row of its own): sum of quantity × price × rate factor,
-    rounded to cents after summing, exactly as the original conversion query.
+    rounded to cents after summing: the legacy conversion report, kept as it is
+    defined so that its figures stay comparable.
 
     Its quirks are kept: rates match on the raw currency code alone, so a line
     counts once per matching rate row; the factor is the rate rounded to two

@@ -161,3 +161,25 @@ def store_scorecard(lines: DataFrame, products: DataFrame, stores: DataFrame) ->
         F.coalesce("order_count", F.lit(0)).alias("order_count"),
     )
     return rank_desc(card, [], "total_volume", "sales_rank")
+
+
+def store_age_sales(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Lines, units and priced revenue per store and completed years since its
+    opening (NULL if the opening day is unknown), to see whether stores sell
+    more as they mature. Lines are summed per store and day before the store
+    join; lines of unknown stores are ignored."""
+    from tillroll.functions.demographics import age_in_years
+
+    terms = priced_terms(lines, products)
+    daily = terms.groupBy("store_key", "order_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("quantity").alias("units"),
+        F.sum("revenue").alias("revenue"),
+    )
+    joined = daily.join(stores.select("store_key", "open_date"), "store_key")
+    years = F.when(F.col("open_date").isNotNull(), age_in_years(F.col("open_date"), F.col("order_date")))
+    return joined.groupBy("store_key", years.cast("int").alias("years_open")).agg(
+        F.sum("n").cast("long").alias("line_count"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("total_volume"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_TYPE).alias("revenue"),
+    )
