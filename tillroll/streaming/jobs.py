@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.orders import order_summary
+from tillroll.sources.ingest import ensure_checkpoint_dir
 from tillroll.sources.schemas import ORDER_LINES
 from tillroll.streaming.upsert import DEFAULT_BLOCK_SIZE, order_block, read_target, upsert_latest
 
@@ -197,31 +198,33 @@ def stream_hourly_arrivals(
     rows per hour, every raw row counted.
 
     Each batch writes its rows aggregated per (hour, order number) under its
-    arrival day and batch id; then the hours of the days it touched are
+    arrival month and batch id; then the hours of the months it touched are
     recomputed from those partial rows. Distinct orders stay exact across
     batch boundaries because the partial rows keep the order numbers."""
 
+    ensure_checkpoint_dir(spark)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = (
             batch.withColumn("window_start", F.date_trunc("hour", "loaded_at").cast("timestamp_ntz"))
             .groupBy("window_start", "order_number")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_late()).alias("late"))
-            .withColumn("arrival_day", F.to_date("window_start"))
+            .withColumn("arrival_month", F.trunc(F.to_date("window_start"), "month"))
             .withColumn("batch_id", F.lit(batch_id))
-        )
+        ).checkpoint()
         (
             part.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("arrival_day", "batch_id")
+            .partitionBy("arrival_month", "batch_id")
             .parquet(partials)
         )
-        days = [r[0] for r in part.select("arrival_day").distinct().collect()]
-        if not days:
+        months = [r[0] for r in part.select("arrival_month").distinct().collect()]
+        if not months:
             return
         hourly = (
             spark.read.parquet(partials)
-            .where(F.col("arrival_day").isin(days))
-            .groupBy("arrival_day", "window_start")
+            .where(F.col("arrival_month").isin(months))
+            .groupBy("arrival_month", "window_start")
             .agg(
                 F.sum("rows").cast("long").alias("row_count"),
                 F.count_distinct("order_number").alias("distinct_orders"),
@@ -231,7 +234,7 @@ def stream_hourly_arrivals(
         (
             hourly.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("arrival_day")
+            .partitionBy("arrival_month")
             .parquet(hourly_target)
         )
 
