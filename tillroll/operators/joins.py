@@ -2,9 +2,10 @@
 
 Dimensions here grow with the business (products, customers and stores all
 scale with the fact table), so none is broadcast on faith. ``bounded_broadcast``
-counts at most ``max_rows + 1`` rows of a side and hints a broadcast only when
-the side is proven small; otherwise the join stays a shuffle join, which
-adaptive execution may still turn into a broadcast from runtime sizes.
+counts the rows of a side and hints a broadcast only when the side is proven
+small; otherwise the join stays a shuffle join, which adaptive execution may
+still turn into a broadcast from runtime sizes, and whose skewed keys (a hot
+product, a hot customer) adaptive skew-join handling splits.
 """
 
 from __future__ import annotations
@@ -24,14 +25,16 @@ def bounded_broadcast(
 ) -> DataFrame:
     """``F.broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df``.
 
-    The check reads no more than ``max_rows + 1`` rows, so a large side costs a
-    bounded amount of work before falling back to a shuffle join. ``witness``
-    is a cheaper DataFrame with at least as many rows as ``df`` (for a per-country
+    The check is a plain ``count()``: every partition counts its own rows and
+    only the partial counts meet, and column pruning leaves a dimension scan
+    with no columns to decode. (A ``limit(n).count()`` would instead funnel up
+    to n rows per partition through one task.) ``witness`` is a cheaper
+    DataFrame with at least as many rows as ``df`` (for a per-country
     aggregate, the distinct countries of the dimension); if given, it is
     counted instead, so the check does not run the pipeline behind ``df``.
     """
     probe = df if witness is None else witness
-    if probe.limit(max_rows + 1).count() <= max_rows:
+    if probe.count() <= max_rows:
         return F.broadcast(df)
     return df
 
