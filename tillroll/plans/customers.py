@@ -76,9 +76,12 @@ def customer_segments(
             F.sum("order_count").alias("orders"),
         )
     ).scalar()
-    n = totals.getField("n").cast("decimal(20,0)")
-    spend2n = F.col("total_spend") * n * 2
-    spend_sum = totals.getField("spend")
+    # The one-row totals and the as-of day are evaluated once into columns, so
+    # the subqueries are not repeated in every comparison.
+    base = base.withColumn("__totals", totals).withColumn("__as_of", as_of)
+    n = F.col("__totals.n")
+    spend2n = F.col("total_spend") * n.cast("decimal(20,0)") * 2
+    spend_sum = F.col("__totals.spend")
     is_buyer = F.col("order_count") >= 1
     spend_tier = (
         F.when(~is_buyer, "none")
@@ -88,13 +91,13 @@ def customer_segments(
     )
     freq_tier = (
         F.when(~is_buyer, "none")
-        .when(F.col("order_count") * totals.getField("n") >= totals.getField("orders"), "frequent")
+        .when(F.col("order_count") * n >= F.col("__totals.orders"), "frequent")
         .otherwise("occasional")
     )
     return base.select(
         "customer_key",
         "gender",
-        age_group(F.col("birthday"), as_of).alias("age_group"),
+        age_group(F.col("birthday"), F.col("__as_of")).alias("age_group"),
         "country",
         "order_count",
         "total_spend",
@@ -245,7 +248,8 @@ def dormant_customers(
     as_of = latest_order_date(lines) if as_of is None else as_of
     history = customer_order_history(lines, products)
     joined = history.join(customers.select("customer_key", "country", "gender"), "customer_key")
-    since = F.datediff(as_of, F.col("last_order_date"))
+    joined = joined.withColumn("__as_of", as_of)
+    since = F.datediff(F.col("__as_of"), F.col("last_order_date"))
     return joined.where(since > days).select(
         "customer_key", "country", "gender", "last_order_date",
         since.alias("days_since"), "order_count", "revenue",
@@ -272,8 +276,9 @@ def customer_rfm_scores(lines: DataFrame, products: DataFrame, customers: DataFr
         F.col("order_count").alias("frequency"),
         F.col("revenue").alias("monetary"),
     ).checkpoint()
-    n = base.agg(F.count(F.lit(1))).scalar()
-    scores = base
+    # The buyer count is evaluated once into a column for the three scores.
+    scores = base.withColumn("__n", base.agg(F.count(F.lit(1))).scalar())
+    n = F.col("__n")
     for col, descending, score in (
         ("recency_days", True, "r_score"),
         ("frequency", False, "f_score"),
