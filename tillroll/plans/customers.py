@@ -285,9 +285,10 @@ def customer_rfm_scores(lines: DataFrame, products: DataFrame, customers: DataFr
         ("monetary", False, "m_score"),
     ):
         pos = row_positions(base, [], col, descending, "customer_key", "__pos")
-        scores = scores.join(
-            pos.select("customer_key", tile_of_position(F.col("__pos"), n, 5).alias(score)),
-            "customer_key",
+        scores = (
+            scores.join(pos.select("customer_key", "__pos"), "customer_key")
+            .withColumn(score, tile_of_position(F.col("__pos"), n, 5))
+            .drop("__pos")
         )
     return scores.select(
         "customer_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
