@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.lines import current_lines
 from tillroll.plans import approx, customers as cu, orders as od, products as pr, quality as qa, stores as st
 from tillroll.sources import ingest as ig
+from tillroll.sources.checkpoints import materialize
 from tillroll.sources.tables import load_tables, read_table
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return current_lines(read_table(spark, root, "order_lines"))
+def _lines(spark: SparkSession, root: str, shared: bool = False) -> DataFrame:
+    """Current order lines; ``shared`` materializes them once for reports
+    that read them in several passes (for example the latest order date
+    beside per-customer totals)."""
+    lines = current_lines(read_table(spark, root, "order_lines"))
+    return materialize(lines) if shared else lines
 
 
 def _t(spark: SparkSession, root: str):
@@ -200,7 +205,7 @@ def customers_in_state_normalized(spark, root, state: str = "California"):
 
 def customer_segments(spark, root):
     t = _t(spark, root)
-    return cu.customer_segments(_lines(spark, root), t.products, t.customers)
+    return cu.customer_segments(_lines(spark, root, shared=True), t.products, t.customers)
 
 
 def customer_ltv_by_country(spark, root):
@@ -235,12 +240,12 @@ def new_vs_returning_buyers_monthly(spark, root):
 
 def dormant_customers(spark, root, days: int = 365):
     t = _t(spark, root)
-    return cu.dormant_customers(_lines(spark, root), t.products, t.customers, days)
+    return cu.dormant_customers(_lines(spark, root, shared=True), t.products, t.customers, days)
 
 
 def customer_rfm_scores(spark, root):
     t = _t(spark, root)
-    return cu.customer_rfm_scores(_lines(spark, root), t.products, t.customers)
+    return cu.customer_rfm_scores(_lines(spark, root, shared=True), t.products, t.customers)
 
 
 def top_customers_per_country(spark, root, k: int = 3):
@@ -249,7 +254,7 @@ def top_customers_per_country(spark, root, k: int = 3):
 
 def revenue_by_age_group_gender(spark, root):
     t = _t(spark, root)
-    return cu.revenue_by_age_group_gender(_lines(spark, root), t.products, t.customers)
+    return cu.revenue_by_age_group_gender(_lines(spark, root, shared=True), t.products, t.customers)
 
 
 def category_share_by_country(spark, root):
@@ -339,20 +344,20 @@ def customer_kmeans_segments(spark, root, k: int = 4):
     from tillroll.plans.models import customer_kmeans_segments as segments
 
     t = _t(spark, root)
-    return segments(_lines(spark, root), t.products, t.customers, k)
+    return segments(_lines(spark, root, shared=True), t.products, t.customers, k)
 
 
 def repeat_purchase_propensity(spark, root):
     from tillroll.plans.models import repeat_purchase_propensity as propensity
 
     t = _t(spark, root)
-    return propensity(_lines(spark, root), t.products, t.customers)
+    return propensity(_lines(spark, root, shared=True), t.products, t.customers)
 
 
 def daily_volume_forecast(spark, root, horizon_days: int = 28):
     from tillroll.plans.models import daily_volume_forecast as forecast
 
-    return forecast(_lines(spark, root), _t(spark, root).products, horizon_days)
+    return forecast(_lines(spark, root, shared=True), _t(spark, root).products, horizon_days)
 
 
 # All reports.

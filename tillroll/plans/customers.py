@@ -12,7 +12,7 @@ from tillroll.operators.joins import bounded_broadcast, join_null_safe
 from tillroll.operators.ranking import exact_percentiles, rank_desc, row_positions, tile_of_position
 from tillroll.operators.windows import top_k_per_group
 from tillroll.plans.orders import priced_terms
-from tillroll.sources.ingest import ensure_checkpoint_dir
+from tillroll.sources.checkpoints import ensure_checkpoint_dir, materialize
 from tillroll.sources.schemas import MONEY_TYPE
 
 # Retention window after the first order, in calendar months.
@@ -49,7 +49,8 @@ def customer_purchases(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _with_purchases(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    joined = customers.join(customer_purchases(lines, products), "customer_key", "left")
+    purchases = materialize(customer_purchases(lines, products))
+    joined = customers.join(purchases, "customer_key", "left")
     return joined.withColumn("order_count", F.coalesce("order_count", F.lit(0))).withColumn(
         "total_spend", F.coalesce("total_spend", F.lit(0)).cast(MONEY_TYPE)
     )
@@ -200,11 +201,13 @@ def customer_order_history(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per buying customer key: order count, first, second and last order
     dates, units and priced revenue. Lines are summed per order first."""
     terms = priced_terms(lines.where(F.col("order_number").isNotNull()), products)
-    orders = terms.groupBy("order_number").agg(
-        F.min("order_date").alias("order_date"),
-        F.min("customer_key").alias("customer_key"),
-        F.sum("quantity").alias("units"),
-        F.sum("revenue").alias("revenue"),
+    orders = materialize(
+        terms.groupBy("order_number").agg(
+            F.min("order_date").alias("order_date"),
+            F.min("customer_key").alias("customer_key"),
+            F.sum("quantity").alias("units"),
+            F.sum("revenue").alias("revenue"),
+        )
     )
     per_customer = orders.groupBy("customer_key").agg(
         F.count(F.lit(1)).alias("order_count"),
@@ -226,7 +229,7 @@ def customer_order_history(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def new_vs_returning_buyers_monthly(lines: DataFrame) -> DataFrame:
     """Buyers per month, split into first-time and returning buyers."""
-    orders = orders_of(lines)
+    orders = materialize(orders_of(lines))
     first = orders.groupBy("customer_key").agg(F.trunc(F.min("order_date"), "month").alias("first_month"))
     active = orders.select("customer_key", F.trunc("order_date", "month").alias("month_start")).distinct()
     joined = active.join(first, "customer_key")

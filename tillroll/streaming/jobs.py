@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.orders import order_summary
-from tillroll.sources.ingest import ensure_checkpoint_dir
+from tillroll.sources.checkpoints import ensure_checkpoint_dir
 from tillroll.sources.schemas import ORDER_LINES
 from tillroll.streaming.upsert import DEFAULT_BLOCK_SIZE, order_block, read_target, upsert_latest
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import current_lines
-from tillroll.sources.ingest import ensure_checkpoint_dir
+from tillroll.sources.checkpoints import ensure_checkpoint_dir
 from tillroll.sources.schemas import ORDER_LINES
 
 # Orders per partition of the target. At a few lines of ~16 bytes per order,
