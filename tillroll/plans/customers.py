@@ -278,7 +278,8 @@ def customer_rfm_scores(lines: DataFrame, products: DataFrame, customers: DataFr
         F.datediff(as_of, F.col("last_order_date")).alias("recency_days"),
         F.col("order_count").alias("frequency"),
         F.col("revenue").alias("monetary"),
-    ).checkpoint()
+    )
+    base = materialize(base)
     # The buyer count is evaluated once into a column for the three scores.
     scores = base.withColumn("__n", base.agg(F.count(F.lit(1))).scalar())
     n = F.col("__n")

@@ -1,9 +1,9 @@
 """Refresh of all reports: load the five tables, run the ingest jobs, resolve
 the current order lines once, and write every report to its own folder.
 
-The current lines are checkpointed to the session's checkpoint folder, so all
-reports share one resolution of the arrival log and none replays its lineage
-after a lost executor. Each report is written with overwrite, so rerunning the
+The current lines are materialized once under the session's checkpoint
+folder, so all reports share one resolution of the arrival log and none
+replays its lineage after a lost executor. Each report is written with overwrite, so rerunning the
 refresh replaces its outputs.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.lines import current_lines
 from tillroll.plans import approx, customers as cu, orders as od, products as pr, quality as qa, stores as st
 from tillroll.sources import ingest as ig
+from tillroll.sources.checkpoints import materialize
 from tillroll.sources.tables import Tables, load_tables
 
 
@@ -108,7 +109,7 @@ def refresh_reports(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
         done = job(spark, root, f"{out_dir}/tables")
         outputs.append((f"ingest_{name}", done.table))
     t = load_tables(spark, root)
-    lines = current_lines(t.order_lines).checkpoint()
+    lines = materialize(current_lines(t.order_lines))
     for name, build in report_builders(t, lines).items():
         path = f"{out_dir}/reports/{name}"
         ig.write_table(build(), path)

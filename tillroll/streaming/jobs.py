@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.orders import order_summary
-from tillroll.sources.checkpoints import ensure_checkpoint_dir
+from tillroll.sources.checkpoints import ensure_checkpoint_dir, materialize
 from tillroll.sources.schemas import ORDER_LINES
 from tillroll.streaming.upsert import DEFAULT_BLOCK_SIZE, order_block, read_target, upsert_latest
 
@@ -211,7 +211,8 @@ def stream_hourly_arrivals(
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_late()).alias("late"))
             .withColumn("arrival_month", F.trunc(F.to_date("window_start"), "month"))
             .withColumn("batch_id", F.lit(batch_id))
-        ).checkpoint()
+        )
+        part = materialize(part)
         (
             part.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

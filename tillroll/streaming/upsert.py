@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import current_lines
-from tillroll.sources.checkpoints import ensure_checkpoint_dir
+from tillroll.sources.checkpoints import ensure_checkpoint_dir, materialize
 from tillroll.sources.schemas import ORDER_LINES
 
 # Orders per partition of the target. At a few lines of ~16 bytes per order,
@@ -46,7 +46,7 @@ def upsert_latest(batch: DataFrame, path: str, block_size: int = DEFAULT_BLOCK_S
     ensure_checkpoint_dir(spark)
     cols = ORDER_LINES.fieldNames()
     incoming = current_lines(batch.select(*cols)).withColumn("order_block", order_block(block_size))
-    incoming = incoming.checkpoint()
+    incoming = materialize(incoming)
     blocks = sorted(r[0] for r in incoming.select("order_block").distinct().collect())
     if not blocks:
         return []
@@ -56,7 +56,7 @@ def upsert_latest(batch: DataFrame, path: str, block_size: int = DEFAULT_BLOCK_S
         merged = existing.where(F.col("order_block").isin(blocks)).unionByName(incoming)
     merged = current_lines(merged.drop("order_block")).withColumn("order_block", order_block(block_size))
     merged = merged.repartition("order_block").sortWithinPartitions("order_number", "line_item")
-    merged = merged.checkpoint()
+    merged = materialize(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
