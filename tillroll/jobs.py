@@ -189,6 +189,10 @@ def store_age_sales(spark, root):
     return st.store_age_sales(_lines(spark, root), t.products, t.stores)
 
 
+def basket_size_by_channel(spark, root):
+    return st.basket_size_by_channel(order_summary(spark, root))
+
+
 def store_scorecard(spark, root):
     t = _t(spark, root)
     return st.store_scorecard(_lines(spark, root), t.products, t.stores)
@@ -203,6 +207,11 @@ def customers_in_state_normalized(spark, root, state: str = "California"):
     return cu.customers_in_state_normalized(_t(spark, root).customers, state)
 
 
+def customer_city_ranking(spark, root):
+    t = _t(spark, root)
+    return cu.customer_city_ranking(_lines(spark, root), t.products, t.customers)
+
+
 def customer_segments(spark, root):
     t = _t(spark, root)
     return cu.customer_segments(_lines(spark, root, shared=True), t.products, t.customers)

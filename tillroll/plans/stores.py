@@ -183,3 +183,21 @@ def store_age_sales(lines: DataFrame, products: DataFrame, stores: DataFrame) ->
         F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("total_volume"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_TYPE).alias("revenue"),
     )
+
+
+# The store key of the online store.
+ONLINE_STORE = 0
+
+
+def basket_size_by_channel(summary: DataFrame) -> DataFrame:
+    """Per channel ('online' for the online store, 'store' for physical
+    stores) and order year, from order summaries: orders, mean lines, mean
+    units and mean priced revenue per order, to compare baskets across
+    channels."""
+    channel = F.when(F.col("store_key") == ONLINE_STORE, F.lit("online")).otherwise(F.lit("store"))
+    return summary.groupBy(channel.alias("channel"), F.year("order_date").alias("order_year")).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.avg("line_count").alias("avg_lines"),
+        F.avg("total_quantity").alias("avg_units"),
+        ratio(F.sum("revenue_usd"), F.count("revenue_usd")).alias("avg_revenue"),
+    )

@@ -67,6 +67,8 @@ def report_builders(t: Tables, lines: DataFrame) -> dict[str, Callable[[], DataF
         "store_basket_stats": lambda: st.store_basket_stats(summary()),
         "store_scorecard": lambda: st.store_scorecard(lines, p, s),
         "store_age_sales": lambda: st.store_age_sales(lines, p, s),
+        "basket_size_by_channel": lambda: st.basket_size_by_channel(summary()),
+        "customer_city_ranking": lambda: cu.customer_city_ranking(lines, p, c),
         "customers_in_state": lambda: cu.customers_in_state(c),
         "customers_in_state_normalized": lambda: cu.customers_in_state_normalized(c),
         "customer_segments": lambda: cu.customer_segments(lines, p, c),
