@@ -107,3 +107,22 @@ def test_stream_daily_volume_counts_on_time_rows(spark, scratch):
     late = read_late_lines(spark, f"{scratch}/late").collect()
     assert len(late) == len({r for r in rows if r[0] and r[0] % 9 == 0 and r[2]} & {r for r in rows if r[1] == 3})
     assert all(r.delay_days >= 7 for r in late)
+
+
+def test_pending_commit_is_reapplied_after_a_crash(spark, scratch):
+    from tillroll.streaming import upsert as up
+
+    log = spark.createDataFrame(_rows(), ORDER_LINES).where(F.col("order_number").isNotNull())
+    target = f"{scratch}/target"
+    early = log.where(F.col("loaded_at") < F.lit("2020-01-20 00:00:00").cast("timestamp_ntz"))
+    up.upsert_latest(early, target, block_size=8)
+    before = _set(read_target(spark, target))
+    # A crash right after the pending record: the staged blocks hold the full
+    # merge, but the table was not overwritten yet.
+    want = current_lines(log).withColumn("order_block", up.order_block(8))
+    staged = up._stage(want, "merged")
+    up._record_commit(spark, target, staged, "order_block", "pending")
+    assert _set(read_target(spark, target)) == before
+    assert up.recover_pending_commit(spark, target)
+    assert _set(read_target(spark, target)) == _set(want)
+    assert not up.recover_pending_commit(spark, target)

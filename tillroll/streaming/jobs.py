@@ -15,9 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.orders import order_summary
-from tillroll.sources.checkpoints import ensure_checkpoint_dir, materialize
+from tillroll.sources.checkpoints import ensure_checkpoint_dir
 from tillroll.sources.schemas import ORDER_LINES
-from tillroll.streaming.upsert import DEFAULT_BLOCK_SIZE, order_block, read_target, upsert_latest
+from tillroll.streaming.upsert import (
+    DEFAULT_BLOCK_SIZE,
+    commit_partitions,
+    order_block,
+    read_target,
+    upsert_latest,
+)
 
 # Lateness rule: a row is late if it arrives at or after midnight starting
 # the seventh day after its order day.
@@ -100,12 +106,7 @@ def stream_order_totals(
         totals = order_summary(lines.drop("order_block"), products).withColumn(
             "order_block", order_block(block_size)
         )
-        (
-            totals.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_block")
-            .parquet(totals_target)
-        )
+        commit_partitions(totals, totals_target, "order_block")
 
     _run(_read_stream(spark, source, files_per_batch), handle, checkpoint)
 
@@ -163,12 +164,7 @@ def stream_daily_volume(
                 F.coalesce(F.sum("quantity"), F.lit(0)).alias("daily_volume"),
             )
         )
-        (
-            daily.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_month")
-            .parquet(daily_target)
-        )
+        commit_partitions(daily, daily_target, "order_month")
 
     _run(_read_stream(spark, source, files_per_batch), handle, checkpoint)
 
@@ -212,13 +208,7 @@ def stream_hourly_arrivals(
             .withColumn("arrival_month", F.trunc(F.to_date("window_start"), "month"))
             .withColumn("batch_id", F.lit(batch_id))
         )
-        part = materialize(part)
-        (
-            part.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("arrival_month", "batch_id")
-            .parquet(partials)
-        )
+        commit_partitions(part, partials, "arrival_month", "batch_id")
         months = [r[0] for r in part.select("arrival_month").distinct().collect()]
         if not months:
             return
@@ -232,12 +222,7 @@ def stream_hourly_arrivals(
                 F.sum("late").cast("long").alias("late_rows"),
             )
         )
-        (
-            hourly.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("arrival_month")
-            .parquet(hourly_target)
-        )
+        commit_partitions(hourly, hourly_target, "arrival_month")
 
     _run(_read_stream(spark, source, files_per_batch), handle, checkpoint)
 

@@ -5,18 +5,29 @@ The table is Parquet, partitioned by ``order_block`` = order_number div
 and order numbers grow with time, so a batch of recent arrivals touches few
 blocks. An upsert reads only the touched blocks, merges them with the
 incoming rows under the current-lines rule, and overwrites just those blocks
-(dynamic partition overwrite). The merged blocks are checkpointed before the
-write, so the write never reads the folder it replaces.
+(dynamic partition overwrite). The merged blocks are staged under the
+checkpoint folder before the write, so the write never reads the folder it
+replaces.
+
+Replacing a block deletes it before its new files are moved in; a driver
+crash between the two would lose the block. ``commit_partitions`` therefore
+stages the new partitions, records them in ``<table>/_commit`` as pending
+before the overwrite and marks them committed after it. Every commit (and
+every upsert, before it reads the table) first re-applies a pending commit
+from its staged copy, which is complete, so a crash at any point leaves a
+table that the next run repairs; re-applying a finished commit changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import current_lines
-from tillroll.sources.checkpoints import ensure_checkpoint_dir, materialize
+from tillroll.sources.checkpoints import checkpoint_root, ensure_checkpoint_dir
 from tillroll.sources.schemas import ORDER_LINES
 
 # Orders per partition of the target. At a few lines of ~16 bytes per order,
@@ -39,14 +50,65 @@ def read_target(spark: SparkSession, path: str) -> DataFrame | None:
     return df.select(*ORDER_LINES.fieldNames(), "order_block")
 
 
+def _stage(df: DataFrame, what: str) -> str:
+    path = f"{checkpoint_root(df.sparkSession)}/tillroll-staged/{what}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
+
+
+def _overwrite_partitions(spark: SparkSession, staged: str, path: str, partition_cols: str) -> None:
+    (
+        spark.read.parquet(staged)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols.split(","))
+        .parquet(path)
+    )
+
+
+def _record_commit(spark: SparkSession, path: str, staged: str, partition_cols: str, state: str) -> None:
+    record = spark.createDataFrame(
+        [(staged, partition_cols, state)], "staged string, partition_cols string, state string"
+    )
+    record.coalesce(1).write.mode("overwrite").parquet(f"{path}/_commit")
+
+
+def recover_pending_commit(spark: SparkSession, path: str) -> bool:
+    """Re-apply a partition overwrite of ``path`` that was recorded but not
+    marked done; return True if one was re-applied."""
+    try:
+        rows = spark.read.parquet(f"{path}/_commit").collect()
+    except AnalysisException:
+        return False
+    pending = [r for r in rows if r.state == "pending"]
+    for r in pending:
+        _overwrite_partitions(spark, r.staged, path, r.partition_cols)
+        _record_commit(spark, path, r.staged, r.partition_cols, "committed")
+    return bool(pending)
+
+
+def commit_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Replace the partitions of ``path`` that ``df`` holds (by
+    ``partition_cols``), recoverably: ``df`` is staged, the overwrite is
+    recorded as pending, done, then marked committed."""
+    spark = df.sparkSession
+    recover_pending_commit(spark, path)
+    cols = ",".join(partition_cols)
+    staged = _stage(df, "commit")
+    _record_commit(spark, path, staged, cols, "pending")
+    _overwrite_partitions(spark, staged, path, cols)
+    _record_commit(spark, path, staged, cols, "committed")
+
+
 def upsert_latest(batch: DataFrame, path: str, block_size: int = DEFAULT_BLOCK_SIZE) -> list[int]:
     """Merge ``batch`` (rows with an order number) into the table at ``path``;
     return the blocks rewritten."""
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
+    recover_pending_commit(spark, path)
     cols = ORDER_LINES.fieldNames()
     incoming = current_lines(batch.select(*cols)).withColumn("order_block", order_block(block_size))
-    incoming = materialize(incoming)
+    incoming = spark.read.parquet(_stage(incoming, "incoming"))
     blocks = sorted(r[0] for r in incoming.select("order_block").distinct().collect())
     if not blocks:
         return []
@@ -56,11 +118,5 @@ def upsert_latest(batch: DataFrame, path: str, block_size: int = DEFAULT_BLOCK_S
         merged = existing.where(F.col("order_block").isin(blocks)).unionByName(incoming)
     merged = current_lines(merged.drop("order_block")).withColumn("order_block", order_block(block_size))
     merged = merged.repartition("order_block").sortWithinPartitions("order_number", "line_item")
-    merged = materialize(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_block")
-        .parquet(path)
-    )
+    commit_partitions(merged, path, "order_block")
     return blocks
