@@ -10,6 +10,7 @@ refresh replaces its outputs.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,9 +96,12 @@ def report_builders(t: Tables, lines: DataFrame) -> dict[str, Callable[[], DataF
     }
 
 
-def refresh_reports(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def refresh_reports(spark: SparkSession, root: str, out_dir: str, parallelism: int = 4) -> DataFrame:
     """Run the ingest jobs and every report; return one row per output with
-    its folder and row count."""
+    its folder and row count.
+
+    Reports are submitted from ``parallelism`` threads: Spark runs their jobs
+    concurrently, so small reports use cores that a large one leaves idle."""
     ig.ensure_checkpoint_dir(spark)
     out_dir = out_dir.rstrip("/")
     outputs = []
@@ -112,9 +116,14 @@ def refresh_reports(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
         outputs.append((f"ingest_{name}", done.table))
     t = load_tables(spark, root)
     lines = materialize(current_lines(t.order_lines))
-    for name, build in report_builders(t, lines).items():
+
+    def run(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, str]:
+        name, build = item
         path = f"{out_dir}/reports/{name}"
         ig.write_table(build(), path)
-        outputs.append((name, path))
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        outputs += list(pool.map(run, report_builders(t, lines).items()))
     counts = [(name, path, spark.read.parquet(path).count()) for name, path in outputs]
     return spark.createDataFrame(counts, "report string, path string, row_count long")
