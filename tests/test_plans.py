@@ -53,3 +53,28 @@ def test_column_pruning(spark, data_dir):
 def test_ranks_split_hot_groups(spark, data_dir):
     plan = _plan(jobs.store_sales_rank(spark, f"{data_dir}/sf0.001"))
     assert "percentile_approx" in plan
+
+
+def test_current_lines_limit_runs_before_the_shuffle(spark, data_dir):
+    # Copies of one order line are cut to one row per map partition before
+    # they are shuffled, so a line sent a million times costs no hot task.
+    plan = _plan(jobs.orders_per_customer(spark, f"{data_dir}/sf0.001"))
+    partial = plan.index("WindowGroupLimit")
+    assert "Partial" in plan and "Final" in plan
+    assert plan.count("WindowGroupLimit") == 2 and partial < plan.rindex("Exchange hashpartitioning(order_number")
+
+
+def test_hot_line_key_resolves_to_one_row(spark):
+    import datetime as dt
+
+    from tillroll.operators.lines import current_lines
+    from tillroll.sources.schemas import ORDER_LINES
+
+    # Made-up log: one order line arriving 3000 times, its last version with quantity 7.
+    base = dt.datetime(2020, 1, 1)
+    rows = [(1, 1, dt.date(2020, 1, 1), 5, 0, 9, 1, "USD", base + dt.timedelta(minutes=i % 1000)) for i in range(3000)]
+    rows.append((1, 1, dt.date(2020, 1, 1), 5, 0, 9, 7, "USD", base + dt.timedelta(days=3)))
+    rows += [(2, 1, dt.date(2020, 1, 1), 6, 0, 9, 2, "USD", base)]
+    df = spark.createDataFrame(rows, ORDER_LINES).repartition(8)
+    got = sorted((r.order_number, r.quantity) for r in current_lines(df).collect())
+    assert got == [(1, 7), (2, 2)]
