@@ -31,7 +31,7 @@ def bounded_broadcast(
     to n rows per partition through one task.) ``witness`` is a cheaper
     DataFrame with at least as many rows as ``df`` (for a per-country
     aggregate, the distinct countries of the dimension); if given, it is
-    counted instead, so the check does not run the pipeline behind ``df``.
+    counted instead, so the check does not run the plan behind ``df``.
     """
     probe = df if witness is None else witness
     if probe.count() <= max_rows:
