@@ -13,7 +13,6 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators.lines import current_lines
 from tillroll.plans import approx, customers as cu, orders as od, products as pr, quality as qa, stores as st
