@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.lines import current_lines
-from tillroll.plans import approx, customers as cu, orders as od, products as pr, quality as qa, stores as st
+from tillroll import refresh
+from tillroll.plans import approx, customers as cu, models, orders as od, products as pr, quality as qa, stores as st
 from tillroll.sources import ingest as ig
 from tillroll.sources.checkpoints import materialize
 from tillroll.sources.tables import load_tables, read_table
+from tillroll.streaming import increments, upsert
 
 
 def _lines(spark: SparkSession, root: str, shared: bool = False) -> DataFrame:
@@ -338,40 +340,31 @@ def ingest_exchange_rates(spark, root):
 def merge_order_lines_increment(spark, root):
     """Merge the order line log into a current-lines table one arrival year at
     a time, as a scheduled incremental load would, and return the table."""
-    from tillroll.streaming.increments import merge_order_lines_increment as merge, yearly_intervals
-    from tillroll.streaming.upsert import read_target
-
     folder = ig.new_run_folder(spark, "merge_order_lines_increment")
     raw = read_table(spark, root, "order_lines")
     target = f"{folder}/order_lines"
-    merge(raw, yearly_intervals(raw), target, f"{folder}/quarantine", f"{folder}/progress")
-    return read_target(spark, target).drop("order_block")
+    increments.merge_order_lines_increment(
+        raw, increments.yearly_intervals(raw), target, f"{folder}/quarantine", f"{folder}/progress"
+    )
+    return upsert.read_target(spark, target).drop("order_block")
 
 
 # Models.
 def customer_kmeans_segments(spark, root, k: int = 4):
-    from tillroll.plans.models import customer_kmeans_segments as segments
-
     t = _t(spark, root)
-    return segments(_lines(spark, root, shared=True), t.products, t.customers, k)
+    return models.customer_kmeans_segments(_lines(spark, root, shared=True), t.products, t.customers, k)
 
 
 def repeat_purchase_propensity(spark, root):
-    from tillroll.plans.models import repeat_purchase_propensity as propensity
-
     t = _t(spark, root)
-    return propensity(_lines(spark, root, shared=True), t.products, t.customers)
+    return models.repeat_purchase_propensity(_lines(spark, root, shared=True), t.products, t.customers)
 
 
 def daily_volume_forecast(spark, root, horizon_days: int = 28):
-    from tillroll.plans.models import daily_volume_forecast as forecast
-
-    return forecast(_lines(spark, root, shared=True), _t(spark, root).products, horizon_days)
+    return models.daily_volume_forecast(_lines(spark, root, shared=True), _t(spark, root).products, horizon_days)
 
 
 # All reports.
 def refresh_reports(spark, root):
     """Run the ingest jobs and every report into a fresh folder; one row per output."""
-    from tillroll.refresh import refresh_reports as refresh
-
-    return refresh(spark, root, ig.new_run_folder(spark, "refresh_reports"))
+    return refresh.refresh_reports(spark, root, ig.new_run_folder(spark, "refresh_reports"))

@@ -109,7 +109,7 @@ def products_ranked_in_category(lines: DataFrame, products: DataFrame) -> DataFr
     )
 
 
-def _store_product_sums(lines: DataFrame, products: DataFrame) -> DataFrame:
+def store_product_sums(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per store and known product: summed quantity (NULL if all NULL),
     revenue of priced lines, and the product's category. Lines are summed per
     (store, product) before the product join, so the join sees pairs, not lines."""
@@ -128,7 +128,7 @@ def _store_product_sums(lines: DataFrame, products: DataFrame) -> DataFrame:
 def top_products_per_store_category(lines: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` products with the largest volume in each store and category
     (NULL volumes last, ties to the lower key), numbered 1..n."""
-    sums = _store_product_sums(lines, products)
+    sums = store_product_sums(lines, products)
     top = top_k_per_group(
         sums,
         ["store_key", "category"],
@@ -148,7 +148,7 @@ def store_product_assortment(lines: DataFrame, products: DataFrame, coverage_pct
     Products are taken by revenue descending, then key; a product is kept while
     the revenue before it is below the target. The running revenue comes from
     ``weighted_before``, so a hot store's category is not sorted in one task."""
-    sums = _store_product_sums(lines, products).where(F.col("revenue") > 0)
+    sums = store_product_sums(lines, products).where(F.col("revenue") > 0)
     sums = sums.select("store_key", "category", "product_key", F.col("revenue").cast(MONEY_TYPE).alias("revenue"))
     totals = sums.groupBy("store_key", "category").agg(F.sum("revenue").alias("group_total"))
     with_before = weighted_before(sums, ["store_key", "category"], "revenue", True, "product_key", "revenue_before")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.demographics import age_in_years
 from tillroll.functions.ratios import pct, ratio
 from tillroll.operators.ranking import rank_desc
 from tillroll.operators.windows import previous_value, running_sum
 from tillroll.plans.orders import priced_terms
-from tillroll.plans.products import _store_product_sums
+from tillroll.plans.products import store_product_sums
 from tillroll.sources.schemas import MONEY_TYPE
 
 # Store size band edges in square meters: small below the first, medium below
@@ -117,7 +118,7 @@ def store_annual_volume_with_previous(lines: DataFrame) -> DataFrame:
 def store_category_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Volume and revenue per store and category, with the category's share
     of the store's revenue. The share's window sees one row per category."""
-    sums = _store_product_sums(lines, products)
+    sums = store_product_sums(lines, products)
     per_cat = sums.groupBy("store_key", "category").agg(
         F.coalesce(F.sum("volume"), F.lit(0)).alias("volume"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_TYPE).alias("revenue"),
@@ -165,11 +166,10 @@ def store_scorecard(lines: DataFrame, products: DataFrame, stores: DataFrame) ->
 
 def store_age_sales(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Lines, units and priced revenue per store and completed years since its
-    opening (NULL if the opening day is unknown), to see whether stores sell
-    more as they mature. Lines are summed per store and day before the store
+    opening (NULL if the opening day is unknown; negative for sales dated
+    before the recorded opening day, which are kept rather than hidden), to see
+    whether stores sell more as they mature. Lines are summed per store and day before the store
     join; lines of unknown stores are ignored."""
-    from tillroll.functions.demographics import age_in_years
-
     terms = priced_terms(lines, products)
     daily = terms.groupBy("store_key", "order_date").agg(
         F.count(F.lit(1)).alias("n"),
