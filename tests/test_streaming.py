@@ -120,7 +120,7 @@ def test_pending_commit_is_reapplied_after_a_crash(spark, scratch):
     # A crash right after the pending record: the staged blocks hold the full
     # merge, but the table was not overwritten yet.
     want = current_lines(log).withColumn("order_block", up.order_block(8))
-    staged = up._stage(want, "merged")
+    staged = up._stage(want, target)
     up._record_commit(spark, target, staged, "order_block", "pending")
     assert _set(read_target(spark, target)) == before
     assert up.recover_pending_commit(spark, target)

@@ -5,9 +5,9 @@ The table is Parquet, partitioned by ``order_block`` = order_number div
 and order numbers grow with time, so a batch of recent arrivals touches few
 blocks. An upsert reads only the touched blocks, merges them with the
 incoming rows under the current-lines rule, and overwrites just those blocks
-(dynamic partition overwrite). The merged blocks are staged under the
-checkpoint folder before the write, so the write never reads the folder it
-replaces.
+(dynamic partition overwrite). The merged blocks are staged in the table's
+own ``_staging`` folder (hidden from readers by its leading underscore) before
+the write, so the write never reads the partitions it replaces.
 
 Replacing a block deletes it before its new files are moved in; a driver
 crash between the two would lose the block. ``commit_partitions`` therefore
@@ -20,14 +20,12 @@ table that the next run repairs; re-applying a finished commit changes nothing.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import current_lines
-from tillroll.sources.checkpoints import checkpoint_root, ensure_checkpoint_dir
+from tillroll.sources.checkpoints import ensure_checkpoint_dir
 from tillroll.sources.schemas import ORDER_LINES
 
 # Orders per partition of the target. At a few lines of ~16 bytes per order,
@@ -50,10 +48,23 @@ def read_target(spark: SparkSession, path: str) -> DataFrame | None:
     return df.select(*ORDER_LINES.fieldNames(), "order_block")
 
 
-def _stage(df: DataFrame, what: str) -> str:
-    path = f"{checkpoint_root(df.sparkSession)}/tillroll-staged/{what}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return path
+def _last_staged(spark: SparkSession, path: str) -> str | None:
+    try:
+        rows = spark.read.parquet(f"{path}/_commit").collect()
+    except AnalysisException:
+        return None
+    return rows[0].staged if rows else None
+
+
+def _stage(df: DataFrame, path: str) -> str:
+    """Write ``df`` to the staging slot of table ``path`` that the last commit
+    record does not name. Two slots alternate, so staging takes bounded space
+    and a pending commit's slot is never the one being rewritten."""
+    spark = df.sparkSession
+    slot_a, slot_b = f"{path}/_staging/a", f"{path}/_staging/b"
+    slot = slot_b if _last_staged(spark, path) == slot_a else slot_a
+    df.write.mode("overwrite").parquet(slot)
+    return slot
 
 
 def _overwrite_partitions(spark: SparkSession, staged: str, path: str, partition_cols: str) -> None:
@@ -94,7 +105,7 @@ def commit_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     spark = df.sparkSession
     recover_pending_commit(spark, path)
     cols = ",".join(partition_cols)
-    staged = _stage(df, "commit")
+    staged = _stage(df, path)
     _record_commit(spark, path, staged, cols, "pending")
     _overwrite_partitions(spark, staged, path, cols)
     _record_commit(spark, path, staged, cols, "committed")
@@ -108,7 +119,9 @@ def upsert_latest(batch: DataFrame, path: str, block_size: int = DEFAULT_BLOCK_S
     recover_pending_commit(spark, path)
     cols = ORDER_LINES.fieldNames()
     incoming = current_lines(batch.select(*cols)).withColumn("order_block", order_block(block_size))
-    incoming = spark.read.parquet(_stage(incoming, "incoming"))
+    incoming_path = f"{path}/_staging/incoming"
+    incoming.write.mode("overwrite").parquet(incoming_path)
+    incoming = spark.read.parquet(incoming_path)
     blocks = sorted(r[0] for r in incoming.select("order_block").distinct().collect())
     if not blocks:
         return []
