@@ -111,13 +111,26 @@ def stream_order_totals(
     _run(_read_stream(spark, source, files_per_batch), handle, checkpoint)
 
 
-def _on_time_lines(spark: SparkSession, lines_target: str, keyless: str) -> DataFrame:
+def _in_months(months: list) -> F.Column:
+    """order_date within any of ``months`` (first days), as date ranges that
+    reach the Parquet scan as pushed filters."""
+    cond = F.lit(False)
+    for m in months:
+        cond = cond | ((F.col("order_date") >= F.lit(m)) & (F.col("order_date") < F.add_months(F.lit(m), 1)))
+    return cond
+
+
+def _on_time_lines(spark: SparkSession, lines_target: str, keyless: str, months: list) -> DataFrame:
+    """Current on-time lines of ``months``: keyed lines from the upserted table
+    (row groups skipped by their order_date statistics) and keyless rows from
+    their month partitions, once per distinct row."""
     parts = []
     keyed = read_target(spark, lines_target)
     if keyed is not None:
-        parts.append(keyed.drop("order_block"))
+        parts.append(keyed.where(_in_months(months)).drop("order_block"))
     loose = _read_optional(spark, keyless)
     if loose is not None:
+        loose = loose.where(F.col("order_month").isin(months))
         parts.append(loose.select(*ORDER_LINES.fieldNames()).distinct())
     if not parts:
         return spark.createDataFrame([], ORDER_LINES)
@@ -142,22 +155,30 @@ def stream_daily_volume(
 
     Late rows go to the ``late`` side output and are never counted. On-time
     rows are merged into their own current-lines table (rows without an order
-    number are kept once per distinct row in ``keyless``); after each batch
-    the months it touched are recomputed and overwritten in ``daily_target``."""
+    number are kept once per distinct row in ``keyless``, partitioned by order
+    month); after each batch the months it touched are recomputed, reading only
+    those months, and overwritten in ``daily_target``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("__late", is_late())
         _write_batch(tagged.where("__late").drop("__late"), late, batch_id)
         on_time = tagged.where(~F.col("__late")).drop("__late")
-        _write_batch(on_time.where(F.col("order_number").isNull()).distinct(), keyless, batch_id)
+        (
+            on_time.where(F.col("order_number").isNull())
+            .distinct()
+            .withColumn("order_month", F.trunc("order_date", "month"))
+            .write.mode("overwrite")
+            .partitionBy("order_month")
+            .parquet(f"{keyless}/batch_id={batch_id}")
+        )
         upsert_latest(on_time.where(F.col("order_number").isNotNull()), lines_target, block_size)
         months = [r[0] for r in on_time.select(F.trunc("order_date", "month")).distinct().collect()]
+        months = [m for m in months if m is not None]
         if not months:
             return
-        current = _on_time_lines(spark, lines_target, keyless)
+        current = _on_time_lines(spark, lines_target, keyless, months)
         daily = (
             current.withColumn("order_month", F.trunc("order_date", "month"))
-            .where(F.col("order_month").isin(months))
             .groupBy("order_month", "order_date")
             .agg(
                 F.count(F.lit(1)).alias("line_count"),
