@@ -2,5 +2,6 @@
 
 from tillroll.sources.schemas import SCHEMAS, TABLE_NAMES
 from tillroll.sources.tables import Tables, read_table, load_tables
+from tillroll.sources.views import register_legacy_views
 
-__all__ = ["SCHEMAS", "TABLE_NAMES", "Tables", "read_table", "load_tables"]
+__all__ = ["SCHEMAS", "TABLE_NAMES", "Tables", "read_table", "load_tables", "register_legacy_views"]
