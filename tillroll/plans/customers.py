@@ -264,7 +264,7 @@ def customer_rfm_scores(lines: DataFrame, products: DataFrame, customers: DataFr
 
     Each score cuts the buyers, in its order, into five consecutive groups as
     equal as possible (SQL ``ntile(5)``), ties broken by customer key. The
-    buyers table (one row per buyer) is checkpointed once, which cuts the
+    buyers table (one row per buyer) is materialized once, which cuts the
     lineage of the order history; the three positions are then computed from
     it independently by ``row_positions``, so no task sorts all buyers."""
     spark = lines.sparkSession
