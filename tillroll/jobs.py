@@ -33,311 +33,311 @@ def _t(spark: SparkSession, root: str):
 
 
 # Order counts, totals and currencies.
-def orders_per_customer(spark, root):
+def orders_per_customer(spark: SparkSession, root: str) -> DataFrame:
     return od.orders_per_customer(_lines(spark, root))
 
 
-def distinct_orders_per_customer(spark, root):
+def distinct_orders_per_customer(spark: SparkSession, root: str) -> DataFrame:
     return od.distinct_orders_per_customer(_lines(spark, root))
 
 
-def orders_by_gender(spark, root):
+def orders_by_gender(spark: SparkSession, root: str) -> DataFrame:
     return od.orders_by_gender(_lines(spark, root), _t(spark, root).customers)
 
 
-def distinct_orders_by_gender(spark, root):
+def distinct_orders_by_gender(spark: SparkSession, root: str) -> DataFrame:
     return od.distinct_orders_by_gender(_lines(spark, root), _t(spark, root).customers)
 
 
-def order_summary(spark, root):
+def order_summary(spark: SparkSession, root: str) -> DataFrame:
     return od.order_summary(_lines(spark, root), _t(spark, root).products)
 
 
-def order_total_usd(spark, root):
+def order_total_usd(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return od.order_total_usd(_lines(spark, root), t.products, t.exchange_rates)
 
 
-def foreign_order_totals(spark, root):
+def foreign_order_totals(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return od.foreign_order_totals(_lines(spark, root), t.products, t.exchange_rates)
 
 
-def line_amounts(spark, root):
+def line_amounts(spark: SparkSession, root: str) -> DataFrame:
     return od.line_amounts(_lines(spark, root), _t(spark, root).products)
 
 
-def lines_with_rate(spark, root):
+def lines_with_rate(spark: SparkSession, root: str) -> DataFrame:
     return od.lines_with_rate(_lines(spark, root), _t(spark, root).exchange_rates)
 
 
-def latest_rate_per_currency(spark, root):
+def latest_rate_per_currency(spark: SparkSession, root: str) -> DataFrame:
     return od.latest_rate_per_currency(_lines(spark, root), _t(spark, root).exchange_rates)
 
 
-def mean_rate_per_currency(spark, root):
+def mean_rate_per_currency(spark: SparkSession, root: str) -> DataFrame:
     return od.mean_rate_per_currency(_t(spark, root).exchange_rates)
 
 
-def currency_revenue_by_year(spark, root):
+def currency_revenue_by_year(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return od.currency_revenue_by_year(_lines(spark, root), t.products, t.exchange_rates)
 
 
-def store_currency_pairs(spark, root):
+def store_currency_pairs(spark: SparkSession, root: str) -> DataFrame:
     return od.store_currency_pairs(_lines(spark, root))
 
 
 # Products and categories.
-def products_sold_in_year(spark, root, year: int = 2020):
+def products_sold_in_year(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
     return pr.products_sold_in_year(_lines(spark, root), _t(spark, root).products, year)
 
 
-def products_unsold_in_year(spark, root, year: int = 2020):
+def products_unsold_in_year(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
     return pr.products_unsold_in_year(_lines(spark, root), _t(spark, root).products, year)
 
 
-def products_never_sold(spark, root):
+def products_never_sold(spark: SparkSession, root: str) -> DataFrame:
     return pr.products_never_sold(_lines(spark, root), _t(spark, root).products)
 
 
-def product_total_quantity(spark, root, product_key: int = 2115):
+def product_total_quantity(spark: SparkSession, root: str, product_key: int = 2115) -> DataFrame:
     return pr.product_total_quantity(_lines(spark, root), product_key)
 
 
-def avg_price_by_category(spark, root):
+def avg_price_by_category(spark: SparkSession, root: str) -> DataFrame:
     return pr.avg_price_by_category(_t(spark, root).products)
 
 
-def priced_product_count_per_category(spark, root):
+def priced_product_count_per_category(spark: SparkSession, root: str) -> DataFrame:
     return pr.priced_product_count_per_category(_t(spark, root).products)
 
 
-def price_parse_report(spark, root):
+def price_parse_report(spark: SparkSession, root: str) -> DataFrame:
     return pr.price_parse_report(_t(spark, root).products)
 
 
-def product_volume_ranking(spark, root, k: int = 10):
+def product_volume_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return pr.product_volume_ranking(_lines(spark, root), k)
 
 
-def products_ranked_in_category(spark, root):
+def products_ranked_in_category(spark: SparkSession, root: str) -> DataFrame:
     return pr.products_ranked_in_category(_lines(spark, root), _t(spark, root).products)
 
 
-def top_products_per_store_category(spark, root, n: int = 3):
+def top_products_per_store_category(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     return pr.top_products_per_store_category(_lines(spark, root), _t(spark, root).products, n)
 
 
-def store_product_assortment(spark, root, coverage_pct: float = 80):
+def store_product_assortment(spark: SparkSession, root: str, coverage_pct: float = 80) -> DataFrame:
     return pr.store_product_assortment(_lines(spark, root), _t(spark, root).products, coverage_pct)
 
 
-def product_sales_span(spark, root):
+def product_sales_span(spark: SparkSession, root: str) -> DataFrame:
     return pr.product_sales_span(_lines(spark, root))
 
 
-def monthly_category_revenue(spark, root):
+def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
     return pr.monthly_category_revenue(_lines(spark, root), _t(spark, root).products)
 
 
-def category_yoy_growth(spark, root):
+def category_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
     return pr.category_yoy_growth(_lines(spark, root), _t(spark, root).products)
 
 
 # Stores.
-def top_stores_by_transactions(spark, root, n: int = 5):
+def top_stores_by_transactions(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return st.top_stores_by_transactions(_lines(spark, root), n)
 
 
-def store_sales_rank(spark, root):
+def store_sales_rank(spark: SparkSession, root: str) -> DataFrame:
     return st.store_sales_rank(_lines(spark, root), _t(spark, root).stores)
 
 
-def store_size_sales_bands(spark, root):
+def store_size_sales_bands(spark: SparkSession, root: str) -> DataFrame:
     return st.store_size_sales_bands(_lines(spark, root), _t(spark, root).stores)
 
 
-def store_size_sales_correlation(spark, root):
+def store_size_sales_correlation(spark: SparkSession, root: str) -> DataFrame:
     return st.store_size_sales_correlation(_lines(spark, root), _t(spark, root).stores)
 
 
-def stores_unknown_size(spark, root):
+def stores_unknown_size(spark: SparkSession, root: str) -> DataFrame:
     return st.stores_unknown_size(_t(spark, root).stores)
 
 
-def daily_sales_running_total(spark, root):
+def daily_sales_running_total(spark: SparkSession, root: str) -> DataFrame:
     return st.daily_sales_running_total(_lines(spark, root))
 
 
-def store_daily_running_volume(spark, root):
+def store_daily_running_volume(spark: SparkSession, root: str) -> DataFrame:
     return st.store_daily_running_volume(_lines(spark, root))
 
 
-def store_annual_volume_with_previous(spark, root):
+def store_annual_volume_with_previous(spark: SparkSession, root: str) -> DataFrame:
     return st.store_annual_volume_with_previous(_lines(spark, root))
 
 
-def store_category_revenue(spark, root):
+def store_category_revenue(spark: SparkSession, root: str) -> DataFrame:
     return st.store_category_revenue(_lines(spark, root), _t(spark, root).products)
 
 
-def store_basket_stats(spark, root):
+def store_basket_stats(spark: SparkSession, root: str) -> DataFrame:
     return st.store_basket_stats(order_summary(spark, root))
 
 
-def store_age_sales(spark, root):
+def store_age_sales(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return st.store_age_sales(_lines(spark, root), t.products, t.stores)
 
 
-def basket_size_by_channel(spark, root):
+def basket_size_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return st.basket_size_by_channel(order_summary(spark, root))
 
 
-def store_scorecard(spark, root):
+def store_scorecard(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return st.store_scorecard(_lines(spark, root), t.products, t.stores)
 
 
 # Customers.
-def customers_in_state(spark, root, state: str = "California"):
+def customers_in_state(spark: SparkSession, root: str, state: str = "California") -> DataFrame:
     return cu.customers_in_state(_t(spark, root).customers, state)
 
 
-def customers_in_state_normalized(spark, root, state: str = "California"):
+def customers_in_state_normalized(spark: SparkSession, root: str, state: str = "California") -> DataFrame:
     return cu.customers_in_state_normalized(_t(spark, root).customers, state)
 
 
-def customer_city_ranking(spark, root):
+def customer_city_ranking(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return cu.customer_city_ranking(_lines(spark, root), t.products, t.customers)
 
 
-def customer_segments(spark, root):
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return cu.customer_segments(_lines(spark, root, shared=True), t.products, t.customers)
 
 
-def customer_ltv_by_country(spark, root):
+def customer_ltv_by_country(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return cu.customer_ltv_by_country(_lines(spark, root), t.products, t.customers)
 
 
-def ltv_percentiles_by_country(spark, root):
+def ltv_percentiles_by_country(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return cu.ltv_percentiles_by_country(_lines(spark, root), t.products, t.customers)
 
 
-def customer_purchase_rank_in_store(spark, root):
+def customer_purchase_rank_in_store(spark: SparkSession, root: str) -> DataFrame:
     return cu.customer_purchase_rank_in_store(_lines(spark, root), _t(spark, root).products)
 
 
-def customer_retention(spark, root):
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     return cu.customer_retention(_lines(spark, root), _t(spark, root).customers)
 
 
-def cohort_retention_by_month(spark, root):
+def cohort_retention_by_month(spark: SparkSession, root: str) -> DataFrame:
     return cu.cohort_retention_by_month(_lines(spark, root), _t(spark, root).customers)
 
 
-def customer_order_history(spark, root):
+def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
     return cu.customer_order_history(_lines(spark, root), _t(spark, root).products)
 
 
-def new_vs_returning_buyers_monthly(spark, root):
+def new_vs_returning_buyers_monthly(spark: SparkSession, root: str) -> DataFrame:
     return cu.new_vs_returning_buyers_monthly(_lines(spark, root))
 
 
-def dormant_customers(spark, root, days: int = 365):
+def dormant_customers(spark: SparkSession, root: str, days: int = 365) -> DataFrame:
     t = _t(spark, root)
     return cu.dormant_customers(_lines(spark, root, shared=True), t.products, t.customers, days)
 
 
-def customer_rfm_scores(spark, root):
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return cu.customer_rfm_scores(_lines(spark, root, shared=True), t.products, t.customers)
 
 
-def top_customers_per_country(spark, root, k: int = 3):
+def top_customers_per_country(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return cu.top_customers_per_country(_lines(spark, root), _t(spark, root).customers, k)
 
 
-def revenue_by_age_group_gender(spark, root):
+def revenue_by_age_group_gender(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return cu.revenue_by_age_group_gender(_lines(spark, root, shared=True), t.products, t.customers)
 
 
-def category_share_by_country(spark, root):
+def category_share_by_country(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return cu.category_share_by_country(_lines(spark, root), t.products, t.customers)
 
 
 # Data quality.
-def order_lines_integrity_report(spark, root):
+def order_lines_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return qa.order_lines_integrity_report(
         _lines(spark, root), t.products, t.customers, t.stores, t.exchange_rates
     )
 
 
-def duplicate_order_lines_report(spark, root):
+def duplicate_order_lines_report(spark: SparkSession, root: str) -> DataFrame:
     return qa.duplicate_order_lines_report(read_table(spark, root, "order_lines"))
 
 
-def rate_coverage_gaps(spark, root):
+def rate_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     return qa.rate_coverage_gaps(_t(spark, root).exchange_rates)
 
 
 # Approximate analyses.
-def approx_distinct_customers_per_store(spark, root):
+def approx_distinct_customers_per_store(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_distinct_customers_per_store(_lines(spark, root))
 
 
-def approx_daily_distinct_buyers(spark, root):
+def approx_daily_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_daily_distinct_buyers(_lines(spark, root))
 
 
-def approx_distinct_orders_by_gender(spark, root):
+def approx_distinct_orders_by_gender(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_distinct_orders_by_gender(_lines(spark, root), _t(spark, root).customers)
 
 
-def approx_order_value_quantiles_by_store(spark, root):
+def approx_order_value_quantiles_by_store(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_order_value_quantiles_by_store(order_summary(spark, root))
 
 
-def approx_heavy_products(spark, root):
+def approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_heavy_products(_lines(spark, root))
 
 
 # Ingest.
-def ingest_order_lines(spark, root):
+def ingest_order_lines(spark: SparkSession, root: str) -> DataFrame:
     out = ig.ingest_order_lines(spark, root, ig.new_run_folder(spark, "ingest_order_lines"))
     return ig.read_ingested_order_lines(spark, out.table)
 
 
-def ingest_products(spark, root):
+def ingest_products(spark: SparkSession, root: str) -> DataFrame:
     out = ig.ingest_products(spark, root, ig.new_run_folder(spark, "ingest_products"))
     return spark.read.parquet(out.table)
 
 
-def ingest_customers(spark, root):
+def ingest_customers(spark: SparkSession, root: str) -> DataFrame:
     out = ig.ingest_customers(spark, root, ig.new_run_folder(spark, "ingest_customers"))
     return spark.read.parquet(out.table)
 
 
-def ingest_stores(spark, root):
+def ingest_stores(spark: SparkSession, root: str) -> DataFrame:
     out = ig.ingest_stores(spark, root, ig.new_run_folder(spark, "ingest_stores"))
     return spark.read.parquet(out.table)
 
 
-def ingest_exchange_rates(spark, root):
+def ingest_exchange_rates(spark: SparkSession, root: str) -> DataFrame:
     out = ig.ingest_exchange_rates(spark, root, ig.new_run_folder(spark, "ingest_exchange_rates"))
     return spark.read.parquet(out.table)
 
 
 # Incremental merge.
-def merge_order_lines_increment(spark, root):
+def merge_order_lines_increment(spark: SparkSession, root: str) -> DataFrame:
     """Merge the order line log into a current-lines table one arrival year at
     a time, as a scheduled incremental load would, and return the table."""
     folder = ig.new_run_folder(spark, "merge_order_lines_increment")
@@ -350,21 +350,21 @@ def merge_order_lines_increment(spark, root):
 
 
 # Models.
-def customer_kmeans_segments(spark, root, k: int = 4):
+def customer_kmeans_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     t = _t(spark, root)
     return models.customer_kmeans_segments(_lines(spark, root, shared=True), t.products, t.customers, k)
 
 
-def repeat_purchase_propensity(spark, root):
+def repeat_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return models.repeat_purchase_propensity(_lines(spark, root, shared=True), t.products, t.customers)
 
 
-def daily_volume_forecast(spark, root, horizon_days: int = 28):
+def daily_volume_forecast(spark: SparkSession, root: str, horizon_days: int = 28) -> DataFrame:
     return models.daily_volume_forecast(_lines(spark, root, shared=True), _t(spark, root).products, horizon_days)
 
 
 # All reports.
-def refresh_reports(spark, root):
+def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingest jobs and every report into a fresh folder; one row per output."""
     return refresh.refresh_reports(spark, root, ig.new_run_folder(spark, "refresh_reports"))
