@@ -36,6 +36,15 @@ def is_late(days: int = LATE_AFTER_DAYS) -> F.Column:
     return F.col("loaded_at") >= deadline
 
 
+def arrival_hour() -> F.Column:
+    """``loaded_at`` truncated to its hour, built from the wall-clock fields so
+    that no session time zone (or daylight-saving gap) can move it."""
+    t = F.col("loaded_at")
+    return F.make_timestamp_ntz(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)
+    )
+
+
 def _read_stream(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
     return (
         spark.readStream.schema(ORDER_LINES)
@@ -223,7 +232,7 @@ def stream_hourly_arrivals(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = (
-            batch.withColumn("window_start", F.date_trunc("hour", "loaded_at").cast("timestamp_ntz"))
+            batch.withColumn("window_start", arrival_hour())
             .groupBy("window_start", "order_number")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_late()).alias("late"))
             .withColumn("arrival_month", F.trunc(F.to_date("window_start"), "month"))
