@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import ALPHANUMERIC, LOWER, Words, grams, slices, text_bytes, words
+from tillroll.llm.joins import left_join_known
 from tillroll.llm.membership import bit_table, maybe_in
 from tillroll.sources.checkpoints import materialize
 
@@ -143,7 +144,7 @@ def contamination(
         .agg(F.sum("new").cast("long").alias("n_hit"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("item_ids"))
     )
     none = F.array().cast(per_text.schema["item_ids"].dataType)
-    return found.join(per_text, "text_key", "left").select(
+    return left_join_known(found, per_text, "text_key").select(
         F.col("id").alias(doc_id),
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import LOWER, NOT_SPACE, Words, lists, slices, text_bytes, words
+from tillroll.llm.joins import left_join_known
 from tillroll.sources.checkpoints import materialize
 
 CLASSES = 96
@@ -330,7 +331,7 @@ def score_documents(documents: DataFrame, training: DataFrame, doc_id: str = "do
     )
     end_logs = float(np.log10((end["n"] if end else 0) + 1))
     words_log = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + F.lit(end_logs)
-    return scored.join(rest, "text_key", "left").select(
+    return left_join_known(scored, rest, "text_key").select(
         F.col("id").alias(doc_id),
         "n_tokens",
         (F.col("known") + F.coalesce("more_known", F.lit(0)) + F.lit(int(end is not None))).cast("long").alias("n_known"),

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import NOT_SPACE, Words, grams, lists, slices, text_bytes, words
 from tillroll.llm.components import connected_components
+from tillroll.llm.joins import left_join_known
 from tillroll.llm.membership import bit_table, maybe_in
 from tillroll.sources.checkpoints import materialize
 
@@ -256,9 +257,9 @@ def near_duplicate_components(
     more = _verify(materialize(rest), docs, full, similarity_percent)
     components = connected_components(links.unionByName(more))
 
-    joined = sketches.join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    smallest = joined.where("component IS NOT NULL OR node IS NOT NULL").groupBy("group").agg(F.min("id").alias("low"))
-    return joined.join(smallest, "group", "left").select(
+    joined = left_join_known(sketches, components, "node").withColumn("group", F.coalesce("component", "node"))
+    smallest = joined.where("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("low"))
+    return left_join_known(joined, smallest, "group").select(
         F.col("id").alias(doc_id), "n_shingles", F.coalesce("low", "id").alias("component_id"), "node", F.col("group").alias("component"), "row_key"
     )
 
