@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.llm.batches import slices
 
 TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 def byte_symbols() -> list[str]:

@@ -10,10 +10,12 @@ linked, and a document's component is what its links reach.
 2. In every bucket of a band, all nodes are compared with one of them. The
    chosen one differs from band to band, so that a group of near copies is tied
    together by a few comparisons per member, never by all pairs.
-3. Buckets that still hold several components are compared in full, in blocks of
+3. In large buckets, nodes outside the largest component are compared with a few
+   of its members, drawn anew in each round, until fewer than one in a hundred is a link.
+4. Buckets that still hold several components are compared in full, in blocks of
    at most ``BLOCK`` nodes, leaving out pairs that are connected already. So no
    candidate pair is dropped, whatever the size of its bucket.
-4. A comparison reads the two signatures batch by batch. After each batch the
+5. A comparison reads the two signatures batch by batch. After each batch the
    posterior of the similarity, given the matches so far, tells whether it can
    still reach the threshold; below the chosen miss probability the pair is
    pruned. Survivors are verified on their full shingle sets.
@@ -28,7 +30,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import NOT_SPACE, Words, grams, lists, slices, text_bytes, words
@@ -44,6 +46,7 @@ ROWS = 5
 BATCH = 20
 MISS_PROBABILITY = 1e-6
 BLOCK = 256
+REPRESENTATIVES = 4
 
 _random = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _random.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -139,6 +142,30 @@ def _prune(pairs: DataFrame, similarity: float) -> DataFrame:
     return pairs.select("a", "b", "sa", "sb").mapInArrow(compare, "a binary, b binary")
 
 
+def _with_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    return pairs.join(signatures.toDF("a", "sa"), "a").join(signatures.toDF("b", "sb"), "b")
+
+
+def _label(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """The component of each member of each bucket; its own node if it has no link."""
+    return buckets.join(components, "node", "left").select("band", "key", "node", F.coalesce("component", "node").alias("component"))
+
+
+def _compare_strays(labelled: DataFrame, seed: int) -> DataFrame:
+    """Pairs (a, b) that may tie a large bucket together: each node outside the bucket's
+    largest component with ``REPRESENTATIVES`` random members of it.
+
+    Buckets of at most ``BLOCK`` nodes are left to the full comparison."""
+    sizes = labelled.groupBy("band", "key", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("band", "key").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("all"))
+    largest = largest.where((F.col("all") > BLOCK) & (F.col("top.n") < F.col("all"))).select("band", "key", F.col("top.component").alias("top"))
+    members = labelled.join(largest, ["band", "key"])
+    order = Window.partitionBy("band", "key").orderBy(F.xxhash64(F.lit(seed), "band", "node"))
+    chosen = members.where("component = top").withColumn("place", F.row_number().over(order)).where(F.col("place") <= REPRESENTATIVES)
+    pairs = members.where("component <> top").select("band", "key", "node").join(chosen.select("band", "key", F.col("node").alias("other")), ["band", "key"])
+    return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+
+
 def _compare_blocks(members: DataFrame, similarity: float) -> DataFrame:
     """Pairs of members of a bucket that lie in different components and may be similar.
 
@@ -247,12 +274,24 @@ def near_duplicate_components(
     chosen = chosen.where("first <> last").select("band", "key", F.col("first.node").alias("b"))
     buckets = materialize(bands.join(chosen, ["band", "key"]).distinct())
     pairs = buckets.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).where("a <> b").distinct()
-    candidates = _prune(pairs.join(signatures.toDF("a", "sa"), "a").join(signatures.toDF("b", "sb"), "b"), similarity)
+    candidates = _prune(_with_signatures(pairs, signatures), similarity)
     links = materialize(_verify(materialize(candidates), docs, full, similarity_percent))
     components = connected_components(links)
 
-    labelled = buckets.join(components, "node", "left").select("band", "key", "node", F.coalesce("component", "node").alias("component"))
-    mixed = labelled.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    labelled = materialize(_label(buckets, components))
+    while True:
+        strays = materialize(_compare_strays(labelled, links.count()))
+        if strays.isEmpty():
+            break
+        found = materialize(_verify(materialize(_prune(_with_signatures(strays, signatures), similarity)), docs, full, similarity_percent))
+        links = materialize(links.unionByName(found))
+        components = connected_components(links)
+        labelled = materialize(_label(buckets, components))
+        if 100 * found.count() < strays.count():
+            break
+
+    low, high = F.min("component").alias("low"), F.max("component").alias("high")
+    mixed = labelled.groupBy("band", "key").agg(low, high).where("low <> high")
     rest = _compare_blocks(labelled.join(mixed, ["band", "key"], "left_semi").join(signatures, "node"), similarity)
     more = _verify(materialize(rest), docs, full, similarity_percent)
     components = connected_components(links.unionByName(more))
