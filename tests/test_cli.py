@@ -1,5 +1,6 @@
 """The command line runs one report end to end."""
 
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -13,9 +14,10 @@ ROOT = Path(tillroll.__file__).resolve().parent.parent
 
 def test_report_command_writes_the_report(data_dir, scratch):
     out = f"{scratch}/top_stores"
+    settings = os.environ | {"PYSPARK_SUBMIT_ARGS": f"--conf spark.checkpoint.dir={scratch}/checkpoints pyspark-shell"}
     done = subprocess.run(
         [sys.executable, "-m", "tillroll", "report", "top_stores_by_transactions", f"{data_dir}/sf0.001", out],
-        cwd=ROOT, capture_output=True, text=True, timeout=600,
+        env=settings, cwd=ROOT, capture_output=True, text=True, timeout=600,
     )
     assert done.returncode == 0, done.stderr[-2000:]
     table = pq.read_table(out)

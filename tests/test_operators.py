@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.functions import parsing
+from tillroll.plans import orders
 from tillroll.functions.demographics import age_group
 from tillroll.functions.parsing import parse_price, parse_rate, price_status
 from tillroll.operators.lines import current_lines, split_valid_lines
@@ -171,3 +173,16 @@ def test_rate_in_force_matches_brute_force(spark):
         cands = [(rd, x) for cur, rd, x in daily_rows if cur == c and rd <= d]
         want = max(cands) if cands else (None, None)
         assert got[(c, d)] == want
+
+
+def test_white_space_around_prices(spark):
+    """Tabs, line ends and no-break spaces count as white space. The texts are made up."""
+    df = spark.createDataFrame([("12.50\t",), (" 7\n",), ("\t",), ("1 2",)], "raw string")
+    rows = df.select(parsing.parse_price("raw"), parsing.price_status("raw")).collect()
+    assert [(None if p is None else float(p), s) for p, s in rows] == [(12.5, "ok"), (7.0, "ok"), (None, "missing"), (None, "invalid")]
+
+
+def test_gender_without_order_numbers_has_no_orders(spark):
+    lines = spark.createDataFrame([(None, 1), (5, 2), (5, 2)], "order_number long, customer_key long")
+    customers = spark.createDataFrame([(1, "Male"), (2, "Female")], "customer_key long, gender string")
+    assert {tuple(r) for r in orders.distinct_orders_by_gender(lines, customers).collect()} == {("Male", 0), ("Female", 1)}

@@ -1,9 +1,23 @@
 """The all-reports refresh writes every report, and each written report with
 reference SQL equals it."""
 
+import ast
+from pathlib import Path
+from types import SimpleNamespace
+
 from tests.compare import diff_rows, duckdb_rows
+from tillroll import jobs
 from tillroll.plans.reference_sql import reference_sql_for
-from tillroll.refresh import refresh_reports
+from tillroll.refresh import refresh_reports, report_builders
+
+
+def test_refresh_covers_every_report():
+    """Every job but the ingest, merge and refresh jobs is a report."""
+    tree = ast.parse(Path(jobs.__file__).read_text())
+    public = {f.name for f in tree.body if isinstance(f, ast.FunctionDef) and not f.name.startswith("_")}
+    reports = {n for n in public if not n.startswith(("ingest_", "merge_", "refresh_"))}
+    tables = SimpleNamespace(products=None, customers=None, stores=None, exchange_rates=None, order_lines=None)
+    assert set(report_builders(tables, None)) == reports
 
 
 def test_refresh_writes_every_report(spark, data_dir, scratch):

@@ -24,10 +24,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(text: Column | str) -> Column:
+    """``text`` without white space of any kind at its ends."""
+    return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+
+
 def parse_decimal_text(text: Column | str, dtype: DecimalType) -> Column:
     """Text to ``dtype``, rounded half up to its scale; NULL if not a number
     or too large for the type."""
-    trimmed = F.trim(_col(text))
+    trimmed = strip(text)
     return F.when(trimmed.rlike(PLAIN_NUMBER), trimmed.try_cast(dtype))
 
 
@@ -52,6 +57,6 @@ def price_status(raw: Column | str = "unit_price_raw") -> Column:
     raw = _col(raw)
     return (
         F.when(parse_price(raw).isNotNull(), F.lit("ok"))
-        .when(raw.isNull() | (F.trim(raw) == ""), F.lit("missing"))
+        .when(raw.isNull() | (strip(raw) == ""), F.lit("missing"))
         .otherwise(F.lit("invalid"))
     )

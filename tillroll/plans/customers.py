@@ -336,14 +336,14 @@ def category_share_by_country(lines: DataFrame, products: DataFrame, customers:
 
 
 def customer_city_ranking(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Buyers and priced revenue per customer city, with the city's rank by
+    """All buyers and their priced revenue per customer city, with the city's rank by
     revenue within its country (ties share a rank). Spend is summed per
     customer before the customer join; the rank is skew-safe, so the largest
     country is not ranked in one task."""
-    spend = customer_purchases(lines, products).where(F.col("total_spend").isNotNull())
+    spend = customer_purchases(lines, products)
     joined = spend.join(customers.select("customer_key", "country", "city"), "customer_key")
     cities = joined.groupBy("country", "city").agg(
         F.count(F.lit(1)).alias("buyer_count"),
-        F.sum("total_spend").cast(MONEY_TYPE).alias("revenue"),
+        F.coalesce(F.sum("total_spend"), F.lit(0)).cast(MONEY_TYPE).alias("revenue"),
     )
     return rank_desc(cities, ["country"], "revenue", "city_rank")

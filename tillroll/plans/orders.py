@@ -54,8 +54,9 @@ def orders_by_gender(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 def distinct_orders_by_gender(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct orders per customer gender. An order whose lines belong to
-    customers of two genders counts in both."""
-    pairs = lines.where(F.col("order_number").isNotNull()).select("customer_key", "order_number").distinct()
+    customers of two genders counts in both; a gender whose lines all lack an
+    order number has 0."""
+    pairs = lines.select("customer_key", "order_number").distinct()
     return (
         _known_customer_lines(pairs, customers)
         .groupBy("gender")

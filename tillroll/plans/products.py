@@ -14,6 +14,7 @@ from tillroll.operators.lines import line_revenue, product_prices
 from tillroll.operators.ranking import rank_desc, weighted_before
 from tillroll.operators.windows import previous_value, top_k_per_group
 from tillroll.sources.schemas import MONEY_TYPE
+from tillroll.sources.checkpoints import materialize
 
 
 def in_year(date_col: str, year: int) -> F.Column:
@@ -150,6 +151,7 @@ def store_product_assortment(lines: DataFrame, products: DataFrame, coverage_pct
     ``weighted_before``, so a hot store's category is not sorted in one task."""
     sums = store_product_sums(lines, products).where(F.col("revenue") > 0)
     sums = sums.select("store_key", "category", "product_key", F.col("revenue").cast(MONEY_TYPE).alias("revenue"))
+    sums = materialize(sums)
     totals = sums.groupBy("store_key", "category").agg(F.sum("revenue").alias("group_total"))
     with_before = weighted_before(sums, ["store_key", "category"], "revenue", True, "product_key", "revenue_before")
     joined = join_null_safe(with_before, totals, ["store_key", "category"])

@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.lines import current_lines
-from tillroll.plans import approx, customers as cu, orders as od, products as pr, quality as qa, stores as st
+from tillroll.plans import approx, customers as cu, models, orders as od, products as pr, quality as qa, stores as st
 from tillroll.sources import ingest as ig
 from tillroll.sources.checkpoints import materialize
 from tillroll.sources.tables import Tables, load_tables
@@ -92,6 +92,9 @@ def report_builders(t: Tables, lines: DataFrame) -> dict[str, Callable[[], DataF
         "approx_distinct_orders_by_gender": lambda: approx.approx_distinct_orders_by_gender(lines, c),
         "approx_order_value_quantiles_by_store": lambda: approx.approx_order_value_quantiles_by_store(summary()),
         "approx_heavy_products": lambda: approx.approx_heavy_products(lines),
+        "customer_kmeans_segments": lambda: models.customer_kmeans_segments(lines, p, c),
+        "repeat_purchase_propensity": lambda: models.repeat_purchase_propensity(lines, p, c),
+        "daily_volume_forecast": lambda: models.daily_volume_forecast(lines, p),
     }
 
 

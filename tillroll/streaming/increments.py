@@ -31,7 +31,9 @@ def processed_intervals(spark: SparkSession, progress_path: str) -> set[str]:
     try:
         done = spark.read.option("recursiveFileLookup", "true").parquet(progress_path)
         return {r[0] for r in done.select("interval_id").collect()}
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
 
 

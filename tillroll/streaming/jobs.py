@@ -70,7 +70,9 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

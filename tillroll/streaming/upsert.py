@@ -43,7 +43,9 @@ def read_target(spark: SparkSession, path: str) -> DataFrame | None:
     if nothing was written yet."""
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return df.select(*ORDER_LINES.fieldNames(), "order_block")
 
@@ -51,7 +53,9 @@ def read_target(spark: SparkSession, path: str) -> DataFrame | None:
 def _last_staged(spark: SparkSession, path: str) -> str | None:
     try:
         rows = spark.read.parquet(f"{path}/_commit").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return rows[0].staged if rows else None
 
@@ -89,7 +93,9 @@ def recover_pending_commit(spark: SparkSession, path: str) -> bool:
     marked done; return True if one was re-applied."""
     try:
         rows = spark.read.parquet(f"{path}/_commit").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     pending = [r for r in rows if r.state == "pending"]
     for r in pending:
