@@ -314,7 +314,7 @@ def score_documents(documents: DataFrame, training: DataFrame, doc_id: str = "do
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"), pa.array(digests, pa.binary()), pa.array(found.counts + 1), pa.array(add(None, known).astype(np.int64)),
-                    pa.array(add(logs[at[known]], known)), pa.array(network), lists(pa.array(found.keys[rare].view(np.int64)), missing),
+                    pa.array(add(logs[at[known]], known), pa.float64()), pa.array(network, pa.float64()), lists(pa.array(found.keys[rare].view(np.int64)), missing),
                 ],
                 ["id", "text_key", "n_tokens", "known", "logs", "network", "rare"],
             )
