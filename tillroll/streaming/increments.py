@@ -32,7 +32,7 @@ def processed_intervals(spark: SparkSession, progress_path: str) -> set[str]:
         done = spark.read.option("recursiveFileLookup", "true").parquet(progress_path)
         return {r[0] for r in done.select("interval_id").collect()}
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without data files
             raise
         return set()
 

@@ -44,7 +44,7 @@ def read_target(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         df = spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without data files
             raise
         return None
     return df.select(*ORDER_LINES.fieldNames(), "order_block")
@@ -54,7 +54,7 @@ def _last_staged(spark: SparkSession, path: str) -> str | None:
     try:
         rows = spark.read.parquet(f"{path}/_commit").collect()
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without data files
             raise
         return None
     return rows[0].staged if rows else None
@@ -94,7 +94,7 @@ def recover_pending_commit(spark: SparkSession, path: str) -> bool:
     try:
         rows = spark.read.parquet(f"{path}/_commit").collect()
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without data files
             raise
         return False
     pending = [r for r in rows if r.state == "pending"]
