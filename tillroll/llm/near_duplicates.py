@@ -13,8 +13,9 @@ linked, and a document's component is what its links reach.
 3. In large buckets, nodes outside the largest component are compared with a few
    of its members, drawn anew in each round, until fewer than one in a hundred is a link.
 4. Buckets that still hold several components are compared in full, in blocks of
-   at most ``BLOCK`` nodes, leaving out pairs that are connected already. So no
-   candidate pair is dropped, whatever the size of its bucket.
+   about ``BLOCK`` nodes, leaving out pairs that are connected already. So no
+   candidate pair is dropped, whatever the size of its bucket. Pairs are compared
+   and verified inside the task that holds their blocks; only links leave it.
 5. A comparison reads the two signatures batch by batch. After each batch the
    posterior of the similarity, given the matches so far, tells whether it can
    still reach the threshold; below the chosen miss probability the pair is
@@ -46,6 +47,7 @@ ROWS = 5
 BATCH = 20
 MISS_PROBABILITY = 1e-6
 BLOCK = 256
+BLOCK_BYTES = 1 << 23
 REPRESENTATIVES = 4
 
 _random = np.random.Generator(np.random.PCG64(7))
@@ -166,48 +168,101 @@ def _compare_strays(labelled: DataFrame, seed: int) -> DataFrame:
     return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
 
 
-def _compare_blocks(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of members of a bucket that lie in different components and may be similar.
-
-    A bucket's members are dealt to blocks of about ``BLOCK``. A task holds two
-    blocks at a time; comparisons stay inside it and only survivors leave."""
-    sizes = members.groupBy("band", "key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = (
+def _deal(members: DataFrame, payload: str) -> DataFrame:
+    """``members`` dealt to blocks of about ``BLOCK`` nodes and ``BLOCK_BYTES`` of ``payload``
+    within their bucket. A ``place`` is a pair of blocks, or one block by itself."""
+    count = F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length(payload)) / BLOCK_BYTES)
+    sizes = members.groupBy("band", "key").agg(F.ceil(count).alias("blocks"))
+    return (
         members.join(sizes, ["band", "key"])
-        .withColumn("own", own)
+        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select(
-            F.xxhash64("band", "key", F.least("own", "other"), F.greatest("own", "other")).alias("place"),
-            F.col("own").cast("long").alias("own"), "node", "component", "signature",
-        )
+        .withColumn("place", F.xxhash64("band", "key", F.least("own", "other"), F.greatest("own", "other")))
+        .repartition("place")
+        .sortWithinPartitions("place")
     )
 
+
+class _Place:
+    """The rows of one place, and which of its pairs are to be compared."""
+
+    def __init__(self, rows: list[tuple], similarity: float) -> None:
+        _, bands, own, self.nodes, components, signatures, *self.sets = zip(*rows)
+        self.band, self.own, self.similarity = bands[0], np.array(own), similarity
+        self.one_block = self.own.min() == self.own.max()
+        self.component = np.unique(np.array(components, "S32"), return_inverse=True)[1]
+        self.table = np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, BANDS * ROWS)
+
+    def partners(self, i: int) -> np.ndarray:
+        """Later rows that may be similar to row ``i``, lie in another component and
+        share no earlier band with it; so each pair is met in one bucket only."""
+        other = np.flatnonzero((self.component[i + 1 :] != self.component[i]) & (self.one_block | (self.own[i + 1 :] != self.own[i]))) + i + 1
+        seen = self.band * ROWS
+        earlier = (self.table[other, :seen] == self.table[i, :seen]).reshape(len(other), self.band, ROWS).all(axis=2).any(axis=1)
+        other = other[~earlier]
+        return other[may_be_similar(np.broadcast_to(self.table[i], (len(other), self.table.shape[1])), self.table[other], self.similarity)]
+
+    def tie(self, i: int, j: int) -> None:
+        self.component[self.component == self.component[j]] = self.component[i]
+
+
+def _places(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[_Place]:
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for _, group in groupby(rows, key=lambda row: row[0]):
+        yield _Place(list(group), similarity)
+
+
+def _undecided(members: DataFrame, similarity: float) -> DataFrame:
+    """The nodes that have a possible link, by signatures, into another component of a bucket."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place in _places(batches, similarity):
+            found = np.zeros(len(place.nodes), bool)
+            for i in range(len(found) - 1):
+                partners = place.partners(i)
+                found[partners] = True
+                found[i] |= len(partners) > 0
+            yield pa.RecordBatch.from_arrays([pa.array(place.nodes, pa.binary()).filter(pa.array(found))], ["node"])
+
+    dealt = _deal(members, "signature").select("place", "band", "own", "node", "component", "signature")
+    return dealt.mapInArrow(compare, "node binary").distinct()
+
+
+def _links_in_blocks(members: DataFrame, similarity: float, percent: int) -> DataFrame:
+    """Links (a, b) that tie together the components of each bucket.
+
+    ``members`` carry their full ``shingles``. A task compares the pairs of its
+    place and returns links alone, leaving out pairs that its earlier links connect."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for _, group in groupby(rows, key=lambda row: row[0]):
-            _, block, nodes, components, signatures = zip(*group)
-            block, (_, component) = np.array(block), np.unique(np.array(components, "S32"), return_inverse=True)
-            table = np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, BANDS * ROWS)
-            found: list[tuple[bytes, bytes]] = []
-            one_block = block.min() == block.max()
-            for i in range(len(nodes) - 1):
-                other = np.flatnonzero((component[i + 1 :] != component[i]) & (one_block | (block[i + 1 :] != block[i]))) + i + 1
-                if len(other):
-                    keep = other[may_be_similar(np.broadcast_to(table[i], (len(other), table.shape[1])), table[other], similarity)]
-                    found += [(nodes[i], nodes[j]) for j in keep]
+        for place in _places(batches, similarity):
+            sets, found = [np.frombuffer(s, np.uint64) for s in place.sets[0]], []
+            for i in range(len(sets) - 1):
+                for j in place.partners(i):
+                    if place.component[i] != place.component[j] and reaches(sets[i], sets[j], percent):
+                        place.tie(i, j)
+                        found.append((place.nodes[i], place.nodes[j]))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*found)], ["a", "b"])
 
-    return dealt.repartition("place").sortWithinPartitions("place").mapInArrow(compare, "a binary, b binary").distinct()
+    dealt = _deal(members, "shingles").select("place", "band", "own", "node", "component", "signature", "shingles")
+    return dealt.mapInArrow(compare, "a binary, b binary")
 
 
-def _verify(pairs: DataFrame, documents: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold.
+def reaches(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two non-empty sorted sets have at least this Jaccard similarity."""
+    if 100 * min(len(left), len(right)) < percent * max(len(left), len(right)):
+        return False
+    at = np.minimum(np.searchsorted(right, left), len(right) - 1)
+    shared = int((right[at] == left).sum())
+    return 100 * shared >= percent * (len(left) + len(right) - shared)
+
+
+def _full_sets(nodes: DataFrame, documents: DataFrame, sketches: DataFrame) -> DataFrame:
+    """node and shingles, the full set, of each of ``nodes``.
 
     Sets are made again, from the texts of the nodes in question only: one
     document row of each node passes the scan's bit table."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     chosen = materialize(nodes.join(sketches.groupBy("node").agg(F.min("row_key").alias("row_key")), "node"))
     table = documents.sparkSession.sparkContext.broadcast(bit_table(chosen, "row_key"))
 
@@ -220,18 +275,18 @@ def _verify(pairs: DataFrame, documents: DataFrame, sketches: DataFrame, percent
                 sets = [s.tobytes() for s in shingle_sets(words(data, offsets, NOT_SPACE))]
                 yield pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.array(sets, pa.binary())], ["row_key", "shingles"])
 
-    sets = materialize(
-        documents.mapInArrow(full_sets, "row_key long, shingles binary").join(chosen, "row_key").select("node", "shingles").dropDuplicates(["node"])
-    )
+    found = documents.mapInArrow(full_sets, "row_key long, shingles binary")
+    return materialize(found.join(chosen, "row_key").select("node", "shingles").dropDuplicates(["node"]))
+
+
+def _verify(pairs: DataFrame, documents: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets reach the threshold."""
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), documents, sketches)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("xa"), batch.column("xb")):
-                left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-                at = np.minimum(np.searchsorted(right, left), len(right) - 1)
-                shared = int((right[at] == left).sum())
-                keep.append(100 * shared >= percent * (len(left) + len(right) - shared))
+            both = zip(batch.column("xa"), batch.column("xb"))
+            keep = [reaches(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair), percent) for pair in both]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return (
@@ -292,8 +347,9 @@ def near_duplicate_components(
 
     low, high = F.min("component").alias("low"), F.max("component").alias("high")
     mixed = labelled.groupBy("band", "key").agg(low, high).where("low <> high")
-    rest = _compare_blocks(labelled.join(mixed, ["band", "key"], "left_semi").join(signatures, "node"), similarity)
-    more = _verify(materialize(rest), docs, full, similarity_percent)
+    members = materialize(labelled.join(mixed, ["band", "key"], "left_semi").join(signatures, "node"))
+    sets = _full_sets(_undecided(members, similarity), docs, full)
+    more = _links_in_blocks(members.join(sets, "node"), similarity, similarity_percent)
     components = connected_components(links.unionByName(more))
 
     joined = left_join_known(sketches, components, "node").withColumn("group", F.coalesce("component", "node"))
