@@ -3,6 +3,7 @@ whatever the batch boundaries, and reruns or restarts change nothing."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import current_lines
@@ -109,6 +110,29 @@ def test_stream_daily_volume_counts_on_time_rows(spark, scratch):
     assert all(r.delay_days >= 7 for r in late)
 
 
+def test_daily_volume_follows_a_line_to_another_month(spark, scratch, monkeypatch):
+    # Made-up corrections: order 1 moves from January to February, which leaves January
+    # empty; order 2 moves within February.
+    first = [(1, 1, D(2020, 1, 31), 1, 0, 7, 2, "EUR", T(2020, 1, 31, 6)), (2, 1, D(2020, 2, 3), 1, 0, 7, 3, "EUR", T(2020, 2, 3, 6))]
+    second = [(1, 1, D(2020, 2, 1), 1, 0, 7, 4, "EUR", T(2020, 2, 2, 6)), (2, 1, D(2020, 2, 4), 1, 0, 7, 5, "EUR", T(2020, 2, 4, 6))]
+    landing = f"{scratch}/landing"
+    paths = [landing, *(f"{scratch}/{name}" for name in ("l", "k", "late", "daily", "ckpt"))]
+    spark.createDataFrame(first, ORDER_LINES).coalesce(1).write.mode("append").parquet(landing)
+    stream_daily_volume(spark, *paths, block_size=8)
+    assert _set(read_daily_volume(spark, paths[4])) == [(D(2020, 1, 31), 1, 2), (D(2020, 2, 3), 1, 3)]
+
+    # The second batch stops after its lines are merged and before its months are
+    # recomputed; the restarted query replays it.
+    spark.createDataFrame(second, ORDER_LINES).coalesce(1).write.mode("append").parquet(landing)
+    with monkeypatch.context() as broken:
+        broken.setattr("tillroll.streaming.jobs._on_time_lines", lambda *_: 1 / 0)
+        with pytest.raises(Exception):
+            stream_daily_volume(spark, *paths, block_size=8)
+    assert {r.order_date for r in read_target(spark, paths[1]).collect()} == {D(2020, 2, 1), D(2020, 2, 4)}
+    stream_daily_volume(spark, *paths, block_size=8)
+    assert _set(read_daily_volume(spark, paths[4])) == [(D(2020, 2, 1), 1, 4), (D(2020, 2, 4), 1, 5)]
+
+
 def test_pending_commit_is_reapplied_after_a_crash(spark, scratch):
     from tillroll.streaming import upsert as up
 

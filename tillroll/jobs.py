@@ -361,7 +361,7 @@ def repeat_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_volume_forecast(spark: SparkSession, root: str, horizon_days: int = 28) -> DataFrame:
-    return models.daily_volume_forecast(_lines(spark, root, shared=True), _t(spark, root).products, horizon_days)
+    return models.daily_volume_forecast(_lines(spark, root), _t(spark, root).products, horizon_days)
 
 
 # All reports.

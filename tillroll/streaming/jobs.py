@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import join_null_safe
 from tillroll.plans.orders import order_summary
 from tillroll.sources.checkpoints import ensure_checkpoint_dir
 from tillroll.sources.schemas import ORDER_LINES
@@ -22,6 +23,7 @@ from tillroll.streaming.upsert import (
     commit_partitions,
     order_block,
     read_target,
+    recover_pending_commit,
     upsert_latest,
 )
 
@@ -151,6 +153,30 @@ def _on_time_lines(spark: SparkSession, lines_target: str, keyless: str, months:
     return out
 
 
+def _touched_months(on_time: DataFrame, lines_target: str, block_size: int, record: str) -> list:
+    """First days of the months whose figures a batch may change: those of its
+    rows and those of the stored versions that its rows may replace.
+
+    Once the batch is merged, the replaced versions are gone. So the months are
+    kept at ``record`` before that, and a replay of the batch finds them there."""
+    spark = on_time.sparkSession
+    recover_pending_commit(spark, lines_target)
+    month = F.trunc("order_date", "month").alias("order_month")
+    found = on_time.select(month)
+    stored = read_target(spark, lines_target)
+    if stored is not None:
+        keys = ["order_block", "order_number", "line_item"]
+        incoming = on_time.withColumn("order_block", order_block(block_size)).select(*keys)
+        found = found.unionByName(join_null_safe(stored, incoming, keys, "left_semi").select(month))
+    months = {r[0] for r in found.distinct().collect()} - {None}
+    recorded = _read_optional(spark, record)
+    before = {r[0] for r in recorded.collect()} if recorded is not None else set()
+    if months - before:
+        rows = [(m,) for m in sorted(months | before)]
+        spark.createDataFrame(rows, "order_month date").coalesce(1).write.mode("overwrite").parquet(record)
+    return sorted(months | before)
+
+
 def stream_daily_volume(
     spark: SparkSession,
     source: str,
@@ -167,8 +193,9 @@ def stream_daily_volume(
     Late rows go to the ``late`` side output and are never counted. On-time
     rows are merged into their own current-lines table (rows without an order
     number are kept once per distinct row in ``keyless``, partitioned by order
-    month); after each batch the months it touched are recomputed, reading only
-    those months, and overwritten in ``daily_target``."""
+    month); after each batch the months it touched, those of replaced versions
+    included, are recomputed, reading only those months, and overwritten in
+    ``daily_target``. A month left without lines holds one row without a date."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("__late", is_late())
@@ -182,9 +209,8 @@ def stream_daily_volume(
             .partitionBy("order_month")
             .parquet(f"{keyless}/batch_id={batch_id}")
         )
+        months = _touched_months(on_time, lines_target, block_size, f"{daily_target}/_touched/batch_id={batch_id}")
         upsert_latest(on_time.where(F.col("order_number").isNotNull()), lines_target, block_size)
-        months = [r[0] for r in on_time.select(F.trunc("order_date", "month")).distinct().collect()]
-        months = [m for m in months if m is not None]
         if not months:
             return
         current = _on_time_lines(spark, lines_target, keyless, months)
@@ -196,14 +222,16 @@ def stream_daily_volume(
                 F.coalesce(F.sum("quantity"), F.lit(0)).alias("daily_volume"),
             )
         )
-        commit_partitions(daily, daily_target, "order_month")
+        touched = batch.sparkSession.createDataFrame([(m,) for m in months], "order_month date")
+        commit_partitions(touched.join(daily, "order_month", "left"), daily_target, "order_month")
 
     _run(_read_stream(spark, source, files_per_batch), handle, checkpoint)
 
 
 def read_daily_volume(spark: SparkSession, daily_target: str) -> DataFrame:
     """The daily volume table: order_date, line_count, daily_volume."""
-    return spark.read.parquet(daily_target).select("order_date", "line_count", "daily_volume")
+    days = spark.read.parquet(daily_target).where(F.col("order_date").isNotNull())
+    return days.select("order_date", "line_count", "daily_volume")
 
 
 def read_late_lines(spark: SparkSession, late: str) -> DataFrame:
