@@ -216,7 +216,7 @@ def customer_city_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cu.customer_segments(_lines(spark, root, shared=True), t.products, t.customers)
+    return cu.customer_segments(_lines(spark, root), t.products, t.customers)
 
 
 def customer_ltv_by_country(spark: SparkSession, root: str) -> DataFrame:
@@ -251,12 +251,12 @@ def new_vs_returning_buyers_monthly(spark: SparkSession, root: str) -> DataFrame
 
 def dormant_customers(spark: SparkSession, root: str, days: int = 365) -> DataFrame:
     t = _t(spark, root)
-    return cu.dormant_customers(_lines(spark, root, shared=True), t.products, t.customers, days)
+    return cu.dormant_customers(_lines(spark, root), t.products, t.customers, days)
 
 
 def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cu.customer_rfm_scores(_lines(spark, root, shared=True), t.products, t.customers)
+    return cu.customer_rfm_scores(_lines(spark, root), t.products, t.customers)
 
 
 def top_customers_per_country(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
@@ -265,7 +265,7 @@ def top_customers_per_country(spark: SparkSession, root: str, k: int = 3) -> Dat
 
 def revenue_by_age_group_gender(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cu.revenue_by_age_group_gender(_lines(spark, root, shared=True), t.products, t.customers)
+    return cu.revenue_by_age_group_gender(_lines(spark, root), t.products, t.customers)
 
 
 def category_share_by_country(spark: SparkSession, root: str) -> DataFrame:
@@ -352,7 +352,7 @@ def merge_order_lines_increment(spark: SparkSession, root: str) -> DataFrame:
 # Models.
 def customer_kmeans_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     t = _t(spark, root)
-    return models.customer_kmeans_segments(_lines(spark, root, shared=True), t.products, t.customers, k)
+    return models.customer_kmeans_segments(_lines(spark, root), t.products, t.customers, k)
 
 
 def repeat_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:

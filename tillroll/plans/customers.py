@@ -34,22 +34,17 @@ def customers_in_state_normalized(customers: DataFrame, state: str = "California
     return customers.where(_fold(F.col("state")) == _fold(F.lit(state)))
 
 
-def latest_order_date(lines: DataFrame) -> Column:
-    """The latest order date of ``lines``, as a scalar subquery column."""
-    return lines.agg(F.max("order_date")).scalar()
-
-
 def customer_purchases(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per customer key with lines: distinct orders and priced spend."""
+    """Per customer key with lines: distinct orders, priced spend and latest order date."""
     terms = priced_terms(lines, products)
     return terms.groupBy("customer_key").agg(
         F.count_distinct("order_number").alias("order_count"),
         F.sum("revenue").alias("total_spend"),
+        F.max("order_date").alias("latest_date"),
     )
 
 
-def _with_purchases(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    purchases = materialize(customer_purchases(lines, products))
+def _with_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     joined = customers.join(purchases, "customer_key", "left")
     return joined.withColumn("order_count", F.coalesce("order_count", F.lit(0))).withColumn(
         "total_spend", F.coalesce("total_spend", F.lit(0)).cast(MONEY_TYPE)
@@ -67,8 +62,9 @@ def customer_segments(
     one-row scalar subquery and are compared by cross-multiplying, so the
     comparisons are exact. Age group is taken at ``as_of`` (default: the latest
     order date)."""
-    as_of = latest_order_date(lines) if as_of is None else as_of
-    base = _with_purchases(lines, products, customers)
+    purchases = materialize(customer_purchases(lines, products))
+    as_of = purchases.agg(F.max("latest_date")).scalar() if as_of is None else as_of
+    base = _with_purchases(purchases, customers)
     buyers = base.where(F.col("order_count") >= 1)
     totals = buyers.agg(
         F.struct(
@@ -109,7 +105,8 @@ def customer_segments(
 
 def customer_lifetime_values(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Every customer with its country and lifetime revenue (0 if none)."""
-    base = _with_purchases(lines, products, customers.select("customer_key", "country"))
+    purchases = materialize(customer_purchases(lines, products))
+    base = _with_purchases(purchases, customers.select("customer_key", "country"))
     return base.select("customer_key", "country", F.col("total_spend").alias("lifetime_value"))
 
 
@@ -197,18 +194,27 @@ def cohort_retention_by_month(lines: DataFrame, customers: DataFrame, months: in
     ).withColumn("retention_pct", pct("retained_count", "customer_count"))
 
 
-def customer_order_history(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per buying customer key: order count, first, second and last order
-    dates, units and priced revenue. Lines are summed per order first."""
-    terms = priced_terms(lines.where(F.col("order_number").isNotNull()), products)
-    orders = materialize(
-        terms.groupBy("order_number").agg(
+def _order_sums(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines summed per order, written once; those without an order number form one row."""
+    return materialize(
+        priced_terms(lines, products).groupBy("order_number").agg(
             F.min("order_date").alias("order_date"),
+            F.max("order_date").alias("latest_date"),
             F.min("customer_key").alias("customer_key"),
             F.sum("quantity").alias("units"),
             F.sum("revenue").alias("revenue"),
         )
     )
+
+
+def customer_order_history(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per buying customer key: order count, first, second and last order
+    dates, units and priced revenue. Lines are summed per order first."""
+    return _history(_order_sums(lines, products))
+
+
+def _history(order_sums: DataFrame) -> DataFrame:
+    orders = order_sums.where(F.col("order_number").isNotNull())
     per_customer = orders.groupBy("customer_key").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.max("order_date").alias("last_order_date"),
@@ -248,8 +254,9 @@ def dormant_customers(
 ) -> DataFrame:
     """Known buyers whose last order is more than ``days`` days before
     ``as_of`` (default: the latest order date)."""
-    as_of = latest_order_date(lines) if as_of is None else as_of
-    history = customer_order_history(lines, products)
+    orders = _order_sums(lines, products)
+    as_of = orders.agg(F.max("latest_date")).scalar() if as_of is None else as_of
+    history = _history(orders)
     joined = history.join(customers.select("customer_key", "country", "gender"), "customer_key")
     joined = joined.withColumn("__as_of", as_of)
     since = F.datediff(F.col("__as_of"), F.col("last_order_date"))
@@ -269,8 +276,9 @@ def customer_rfm_scores(lines: DataFrame, products: DataFrame, customers: DataFr
     it independently by ``row_positions``, so no task sorts all buyers."""
     spark = lines.sparkSession
     ensure_checkpoint_dir(spark)
-    as_of = latest_order_date(lines)
-    history = customer_order_history(lines, products).join(
+    orders = _order_sums(lines, products)
+    as_of = orders.agg(F.max("latest_date")).scalar()
+    history = _history(orders).join(
         customers.select("customer_key"), "customer_key", "left_semi"
     )
     base = history.select(
