@@ -40,7 +40,8 @@ def test_contamination_finds_every_shared_run(spark, data_dir, documents):
     assert got == want and any(hit for _, hit, _ in want.values())
 
 
-def test_near_duplicates_link_every_similar_pair(documents):
+def similar_groups(documents):
+    """The smallest doc_id that each document's links reach, from all pairs of sets."""
     sets = {}
     for doc, text in documents.select("doc_id", "text").collect():
         words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -51,8 +52,28 @@ def test_near_duplicates_link_every_similar_pair(documents):
             if a < b and group[a] != group[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {doc: low if g == high else g for doc, g in group.items()}
+    return group
+
+
+def test_near_duplicates_link_every_similar_pair(documents):
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(documents).collect()}
-    assert got == group
+    assert got == similar_groups(documents)
+
+
+def test_near_duplicates_in_a_bucket_of_many_blocks(spark, monkeypatch):
+    # Made-up texts: variants of one text, most pairs of them just below the threshold.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    pick = random.Random(5)
+    rows = []
+    for doc in range(80):
+        words = [f"w{i}" for i in range(150)]
+        for at in pick.sample(range(150), pick.randrange(1, 5)):
+            words[at] = f"x{pick.randrange(10**6)}"
+        rows.append((doc, " ".join(words)))
+    family = spark.createDataFrame(rows, "doc_id long, text string")
+    want = similar_groups(family)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(family).collect()}
+    assert got == want and 1 < len(set(want.values())) < len(want)
 
 
 def test_tokens_equal_the_tokenizers_library():
