@@ -26,6 +26,11 @@ def test_plan_has_no_udf_or_cartesian(spark, data_dir, name):
         assert bad not in plan, f"{name} plans {bad}"
 
 
+@pytest.mark.parametrize("name", ["store_scorecard", "product_sales_span"])
+def test_distinct_counts_copy_no_rows(spark, data_dir, name):
+    assert "Expand" not in _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+
+
 def test_year_filter_reaches_the_scan(spark, data_dir):
     from tillroll.plans.products import in_year
     from tillroll.sources.tables import read_table

@@ -169,18 +169,23 @@ def store_product_assortment(lines: DataFrame, products: DataFrame, coverage_pct
 
 def product_sales_span(lines: DataFrame) -> DataFrame:
     """Per sold product key: first and last sale dates, selling days, volume
-    and number of stores."""
-    return (
+    and number of stores.
+
+    Lines are summed per product, day and store first; days and stores are then
+    counted in a pass each, so no line is copied for a second distinct count."""
+    daily = materialize(
         lines.where(F.col("product_key").isNotNull())
-        .groupBy("product_key")
-        .agg(
-            F.min("order_date").alias("first_sale_date"),
-            F.max("order_date").alias("last_sale_date"),
-            F.count_distinct("order_date").alias("selling_days"),
-            F.coalesce(F.sum("quantity"), F.lit(0)).alias("total_volume"),
-            F.count_distinct("store_key").alias("store_count"),
-        )
+        .groupBy("product_key", "order_date", "store_key")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    days = daily.groupBy("product_key").agg(
+        F.min("order_date").alias("first_sale_date"),
+        F.max("order_date").alias("last_sale_date"),
+        F.count_distinct("order_date").alias("selling_days"),
+        F.coalesce(F.sum("units"), F.lit(0)).alias("total_volume"),
     )
+    stores = daily.groupBy("product_key").agg(F.count_distinct("store_key").alias("store_count"))
+    return days.join(stores, "product_key")
 
 
 def monthly_category_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tillroll.operators.ranking import rank_desc
 from tillroll.operators.windows import previous_value, running_sum
 from tillroll.plans.orders import priced_terms
 from tillroll.plans.products import store_product_sums
+from tillroll.sources.checkpoints import materialize
 from tillroll.sources.schemas import MONEY_TYPE
 
 # Store size band edges in square meters: small below the first, medium below
@@ -141,15 +142,24 @@ def store_basket_stats(summary: DataFrame) -> DataFrame:
 
 def store_scorecard(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """One row per store: country, size band, lines, units, priced revenue,
-    distinct customers and orders, and volume rank; zeros without lines."""
-    terms = priced_terms(lines, products)
-    per_store = terms.groupBy("store_key").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("quantity").alias("total_volume"),
+    distinct customers and orders, and volume rank; zeros without lines.
+
+    Lines are summed per order first; each distinct count then takes its own
+    pass over those sums, so no line is copied for a second distinct count."""
+    terms = priced_terms(lines, products).where("store_key IS NOT NULL")
+    orders = materialize(
+        terms.groupBy("store_key", "customer_key", "order_number").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue")
+        )
+    )
+    sums = orders.groupBy("store_key").agg(
+        F.sum("n").alias("line_count"),
+        F.sum("units").alias("total_volume"),
         F.sum("revenue").alias("revenue"),
         F.count_distinct("customer_key").alias("customer_count"),
-        F.count_distinct("order_number").alias("order_count"),
     )
+    order_counts = orders.groupBy("store_key").agg(F.count_distinct("order_number").alias("order_count"))
+    per_store = sums.join(order_counts, "store_key")
     card = stores.select("store_key", "country", "square_meters").join(per_store, "store_key", "left")
     card = card.select(
         "store_key",

@@ -136,6 +136,7 @@ def upsert_latest(batch: DataFrame, path: str, block_size: int = DEFAULT_BLOCK_S
     if existing is not None:
         merged = existing.where(F.col("order_block").isin(blocks)).unionByName(incoming)
     merged = current_lines(merged.drop("order_block")).withColumn("order_block", order_block(block_size))
-    merged = merged.repartition("order_block").sortWithinPartitions("order_number", "line_item")
+    # Large blocks are split over several tasks, small ones share a task.
+    merged = merged.hint("rebalance", F.col("order_block")).sortWithinPartitions("order_number", "line_item")
     commit_partitions(merged, path, "order_block")
     return blocks
