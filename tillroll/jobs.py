@@ -15,17 +15,13 @@ from tillroll.operators.lines import current_lines
 from tillroll import refresh
 from tillroll.plans import approx, customers as cu, models, orders as od, products as pr, quality as qa, stores as st
 from tillroll.sources import ingest as ig
-from tillroll.sources.checkpoints import materialize
 from tillroll.sources.tables import load_tables, read_table
 from tillroll.streaming import increments, upsert
 
 
-def _lines(spark: SparkSession, root: str, shared: bool = False) -> DataFrame:
-    """Current order lines; ``shared`` materializes them once for reports
-    that read them in several passes (for example the latest order date
-    beside per-customer totals)."""
-    lines = current_lines(read_table(spark, root, "order_lines"))
-    return materialize(lines) if shared else lines
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    """Current order lines."""
+    return current_lines(read_table(spark, root, "order_lines"))
 
 
 def _t(spark: SparkSession, root: str):
@@ -357,7 +353,7 @@ def customer_kmeans_segments(spark: SparkSession, root: str, k: int = 4) -> Data
 
 def repeat_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return models.repeat_purchase_propensity(_lines(spark, root, shared=True), t.products, t.customers)
+    return models.repeat_purchase_propensity(_lines(spark, root), t.products, t.customers)
 
 
 def daily_volume_forecast(spark: SparkSession, root: str, horizon_days: int = 28) -> DataFrame:
