@@ -4,7 +4,7 @@ Pages become WARC records, each compressed on its own, so that one record can be
 read without the rest of its file. The index has a line per capture, sorted by
 the URL with its host reversed, which puts the pages of a site and of its
 subdomains side by side. Lines lie in compressed blocks; a sparse directory holds
-the first key of each block. A lookup searches the directory by bisection, reads
+the first and last key of each block. A lookup searches the directory by bisection, reads
 one block, and then the record's byte range.
 
 Tasks write archive files under fresh names and return the lines that name them.
@@ -42,10 +42,10 @@ RESPONSE_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCo
 
 
 class CaptureIndex(NamedTuple):
-    """``directory``: each block's first key and place, in order; at most about ``MAX_BLOCKS`` rows."""
+    """``directory``: each block's first and last key and place, in order; at most about ``MAX_BLOCKS`` rows."""
 
     folder: str
-    directory: list[tuple[str, str, int, int]]
+    directory: list[tuple[str, str, str, int, int]]
 
 
 def url_key(url: str | None) -> str:
@@ -132,8 +132,10 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
 
 
 def build_index(captures: DataFrame, folder: str) -> CaptureIndex:
-    """Sort capture lines by key into compressed blocks and list their first keys.
+    """Sort capture lines by key into compressed blocks and list their first and last keys.
 
+    A frequent key fills blocks of several tasks. Of the blocks that begin with it, only
+    the last goes on to later keys, so first and last key together give their order.
     Blocks grow with the number of captures, so that the directory stays small."""
     lines_per_block = max(BLOCK_LINES, captures.count() // MAX_BLOCKS)
 
@@ -146,14 +148,14 @@ def build_index(captures: DataFrame, folder: str) -> CaptureIndex:
             for _, block in groupby(enumerate(rows), key=lambda row: row[0] // lines_per_block):
                 lines = [json.dumps(row) for _, row in block]
                 data = zlib.compress("\n".join(lines).encode())
-                entries.append((json.loads(lines[0])[0], name, stream.tell(), len(data)))
+                entries.append((json.loads(lines[0])[0], json.loads(lines[-1])[0], name, stream.tell(), len(data)))
                 stream.write(data)
         if entries:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*entries)], ["key", "file", "offset", "length"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*entries)], ["key", "last", "file", "offset", "length"])
 
     ordered = captures.select("key", "file", "offset", "length").repartitionByRange("key", "file", "offset").sortWithinPartitions("key", "file", "offset")
-    blocks = materialize(ordered.mapInArrow(write, "key string, file string, offset long, length long"))
-    return CaptureIndex(folder, sorted((tuple(r) for r in blocks.collect()), key=lambda r: r[0]))
+    blocks = materialize(ordered.mapInArrow(write, "key string, last string, file string, offset long, length long"))
+    return CaptureIndex(folder, sorted(tuple(r) for r in blocks.collect()))
 
 
 def lookup(urls: DataFrame, index: CaptureIndex) -> DataFrame:
@@ -170,15 +172,15 @@ def lookup(urls: DataFrame, index: CaptureIndex) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder, directory = shared.value
         files, base = fs.FileSystem.from_uri(folder)
-        firsts = [entry[0] for entry in directory]
+        lasts = [entry[1] for entry in directory]
         held: tuple[int, dict[str, list]] = (-1, {})
         for batch in batches:
             found = []
             for key in batch.column("key").to_pylist():
-                at = max(0, bisect_left(firsts, key) - 1)
-                while at < len(directory) and firsts[at] <= key:
+                at = bisect_left(lasts, key)
+                while at < len(directory) and directory[at][0] <= key:
                     if held[0] != at:
-                        _, name, offset, length = directory[at]
+                        _, _, name, offset, length = directory[at]
                         with files.open_input_file(f"{base}/{name}") as file:
                             lines = map(json.loads, zlib.decompress(file.read_at(length, offset)).decode().split("\n"))
                             held = at, {k: list(rows) for k, rows in groupby(lines, key=lambda line: line[0])}
