@@ -4,8 +4,8 @@ Pages become WARC records, each compressed on its own, so that one record can be
 read without the rest of its file. The index has a line per capture, sorted by
 the URL with its host reversed, which puts the pages of a site and of its
 subdomains side by side. Lines lie in compressed blocks; a sparse directory holds
-the first and last key of each block. A lookup searches the directory by bisection, reads
-one block, and then the record's byte range.
+the first and last key of each block. A lookup searches the directory by
+bisection, reads the blocks that hold the URL, and then the record's byte range.
 
 Tasks write archive files under fresh names and return the lines that name them.
 Those lines are committed by Spark, so what a lost or repeated task leaves behind
@@ -161,36 +161,47 @@ def build_index(captures: DataFrame, folder: str) -> CaptureIndex:
 def lookup(urls: DataFrame, index: CaptureIndex) -> DataFrame:
     """The captures of each distinct URL of ``urls`` (column ``url``): key, file, offset, length.
 
-    URLs that differ only in scheme or fragment share their captures. URLs are
-    searched in key order, so a task reads a block once for all of its URLs."""
+    URLs that differ only in scheme or fragment share their captures. Keys are
+    paired with the blocks that hold them, and the blocks are spread over all tasks.
+    A task reads a block once for all of its keys and returns its lines before the
+    next, so that a key may have any number of captures."""
     shared = urls.sparkSession.sparkContext.broadcast(index)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(map(url_key, batch.column(0).to_pylist()), pa.string())], ["key"])
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder, directory = shared.value
-        files, base = fs.FileSystem.from_uri(folder)
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        directory = shared.value.directory
         lasts = [entry[1] for entry in directory]
-        held: tuple[int, dict[str, list]] = (-1, {})
         for batch in batches:
             found = []
             for key in batch.column("key").to_pylist():
                 at = bisect_left(lasts, key)
                 while at < len(directory) and directory[at][0] <= key:
-                    if held[0] != at:
-                        _, _, name, offset, length = directory[at]
-                        with files.open_input_file(f"{base}/{name}") as file:
-                            lines = map(json.loads, zlib.decompress(file.read_at(length, offset)).decode().split("\n"))
-                            held = at, {k: list(rows) for k, rows in groupby(lines, key=lambda line: line[0])}
-                    found += held[1].get(key, [])
+                    found.append((key, at))
                     at += 1
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["key", "file", "offset", "length"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["key", "block"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder, directory = shared.value
+        files, base = fs.FileSystem.from_uri(folder)
+        held: tuple[int, dict[str, list]] = (-1, {})
+        for batch in batches:
+            for at, rows in groupby(zip(*(batch.column(c).to_pylist() for c in ("block", "key"))), key=lambda row: row[0]):
+                if held[0] != at:
+                    _, _, name, offset, length = directory[at]
+                    with files.open_input_file(f"{base}/{name}") as file:
+                        lines = map(json.loads, zlib.decompress(file.read_at(length, offset)).decode().split("\n"))
+                        held = at, {k: list(same) for k, same in groupby(lines, key=lambda line: line[0])}
+                found = [line for _, key in rows for line in held[1].get(key, [])]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["key", "file", "offset", "length"])
 
     wanted = urls.select(F.col("url").cast("string")).mapInArrow(keys, "key string").distinct()
-    return wanted.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(search, "key string, file string, offset long, length long")
+    placed = wanted.mapInArrow(places, "key string, block long").repartition("block").sortWithinPartitions("block")
+    return placed.mapInArrow(search, "key string, file string, offset long, length long")
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
