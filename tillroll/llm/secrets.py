@@ -4,13 +4,15 @@ Patterns find assignments to password-like names, access key ids and long hex
 strings. Beyond them, every unbroken string of 20 or more key characters is
 tested. Its encoding is inferred (hex, base32 or base64) and sets the alphabet:
 
-* chi-squared uniformity: the statistic counts pairs of equal symbols. Ordinary
-  text repeats its letters far more often than random symbols do. The chance
-  that text shows so few equal pairs is the string's p-value; it falls with the
-  string's length, so a short string needs more evidence.
-* runs and serial correlation: a random string changes between the halves of its
-  alphabet like a coin, and neighbouring symbols are uncorrelated. A string that
-  deviates by more than ``MAX_Z`` deviations is structured, not random.
+* chi-squared uniformity, runs and serial correlation: a random string uses its
+  symbols evenly, changes between the halves of its alphabet like a coin, and its
+  neighbouring symbols are uncorrelated. A string that deviates by more than
+  ``MAX_Z`` deviations is structured, not random.
+* likelihood: how much likelier the string is as random symbols of its alphabet than
+  as ordinary text. Text prefers its frequent letters and stays among lower-case
+  letters, capitals or digits for a while, so long numbers and words in capitals
+  are text, though they consist of hex or base32 symbols. Text exceeds a ratio of r
+  with a chance of 1/r at most, which makes 1/r the string's p-value.
 
 The false-discovery rate over all tested strings of the table is kept below
 ``FALSE_DISCOVERY_RATE`` by the Benjamini-Hochberg rule.
@@ -33,8 +35,11 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
 KEY_STRING = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
-# Chance that two letters of running text are equal; 0.065 to 0.08 in Latin-script languages.
-TEXT_COINCIDENCE = 0.065
+# Letters a to z in a thousand of running text, the mean of common Latin-script languages.
+LETTER_SHARES = (85, 15, 30, 42, 140, 13, 17, 30, 75, 4, 8, 45, 27, 75, 65, 23, 5, 65, 68, 70, 35, 13, 14, 4, 12, 8)
+# How often text in unbroken strings changes between lower case, capitals, digits and signs.
+TEXT_CHANGES = 0.25
+CHANGE = "(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]|(?<=[+/_-])[^+/_-]"
 MAX_Z = 3.3
 FALSE_DISCOVERY_RATE = 0.001
 EVIDENCE_STEPS = 8
@@ -42,6 +47,7 @@ MAX_EVIDENCE = 200
 
 HEX_SYMBOLS = "0123456789abcdef"
 BASE32_SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+TEXT_SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789"
 BASE64_SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 
@@ -74,6 +80,18 @@ def _matches(text: Column, pattern: str, kind: str, secret: int = 0, least: int
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
+def _text_surprise(string: Column) -> Column:
+    """Minus the logarithm of the chance of ``string`` as ordinary text.
+
+    The class of the first symbol is left out: one of four, it weighs as much as the
+    choice among the four alphabets (hex in either case, base32, base64) of random strings."""
+    shares = [4, *(sum(LETTER_SHARES) / share for share in LETTER_SHARES), *[10] * 10]  # signs, letters, digits
+    surprise = F.array(*(F.lit(math.log(x)) for x in shares))
+    symbols = F.aggregate(F.split(F.lower(string), ""), F.lit(0.0), lambda total, c: total + surprise[F.instr(F.lit(TEXT_SYMBOLS), c)])
+    changes = F.regexp_count(string, F.lit(CHANGE))
+    return symbols - changes * math.log(TEXT_CHANGES / 3) - (F.length(string) - 1 - changes) * math.log(1 - TEXT_CHANGES)
+
+
 def evidence(string: Column) -> Column:
     """Minus the logarithm of the p-value of ``string`` as ordinary text; 0 if it is
     structured. Large values mean random symbols."""
@@ -95,14 +113,9 @@ def evidence(string: Column) -> Column:
         middle, spread = (size - 1) / 2, (size * size - 1) / 12
         serial = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + (p["a"] - middle) * (p["b"] - middle)) / spread / F.sqrt(n - 1)
 
-        def chance(chi_squared: Column) -> Column:
-            equal = (((chi_squared + n) * n / size) - n) / 2
-            expected = TEXT_COINCIDENCE * n * (n - 1) / 2
-            # Chernoff's bound for so few equal pairs where `expected` are usual.
-            low = expected - equal + F.when(equal > 0.5, equal * F.log(equal / expected)).otherwise(0.0)
-            return F.when((equal < expected) & (F.abs(runs) <= MAX_Z) & (F.abs(serial) <= MAX_Z), low).otherwise(0.0)
-
-        return _let(squares * size / n - n, chance)
+        uneven = (squares * size / n - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
+        ratio = F.greatest(_text_surprise(string) - n * F.log(size), F.lit(0.0))
+        return F.when((uneven <= MAX_Z) & (F.abs(runs) <= MAX_Z) & (F.abs(serial) <= MAX_Z), ratio).otherwise(0.0)
 
     return _let(
         F.struct(plain.alias("plain"), symbols.alias("symbols")),
