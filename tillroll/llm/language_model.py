@@ -40,6 +40,7 @@ SCORE_BYTES = 8 << 20
 # One in so many training documents trains the network; counts use them all.
 TRAIN_EVERY = 8
 WARM_UP_TEXTS = 400
+WARM_UP_CHARACTERS = 20_000
 WARM_UP_EPOCHS = 4
 END_KEY = np.uint64(0x5851F42D4C957F2D)
 END_SUFFIX = 1 << 24
@@ -228,6 +229,16 @@ def count_words(documents: DataFrame) -> DataFrame:
     return counted.groupBy("key", "suffix").agg(F.sum("n").alias("n"))
 
 
+def warm_up_texts(documents: DataFrame) -> pa.Array:
+    """``WARM_UP_TEXTS`` distinct texts in the order of their hashes; of a long one, a
+    window of ``WARM_UP_CHARACTERS`` from anywhere in it."""
+    drawn = documents.where("text IS NOT NULL").select(F.xxhash64("text").alias("order"), "text")
+    last = drawn.select("order").distinct().sort("order").limit(WARM_UP_TEXTS).agg(F.max("order")).first()[0]
+    start = F.pmod("order", F.greatest(F.length("text") - WARM_UP_CHARACTERS + 1, F.lit(1))).cast("int") + 1
+    windows = drawn.where(F.col("order") <= F.lit(last)).select("order", F.col("text").substr(start, F.lit(WARM_UP_CHARACTERS)).alias("text"))
+    return windows.groupBy("order").agg(F.min("text").alias("text")).sort("order").select("text").toArrow()["text"].combine_chunks()
+
+
 def _train(documents: DataFrame, net: Network, classes: np.ndarray) -> Network:
     """Train the network on ``documents`` in every task and average by the number of texts."""
     shared = documents.sparkSession.sparkContext.broadcast((net, classes))
@@ -276,14 +287,14 @@ def score_documents(documents: DataFrame, training: DataFrame, doc_id: str = "do
     sizes = np.array([ends, total + distinct - ends - sum(mass.values()), *(mass[s] for s in classes.tolist())], np.float64) + 1
 
     net = new_network(len(sizes), sizes / sizes.sum())
-    drawn = corpus.withColumn("order", F.xxhash64("text")).where("text IS NOT NULL")
-    warm_up = drawn.where(F.length("text") < 20_000).sort("order").limit(WARM_UP_TEXTS).select("text").toArrow()["text"].combine_chunks()
+    warm_up = warm_up_texts(corpus)
     if len(warm_up):
         data, offsets = text_bytes(warm_up)
         found, trainer = words(data, offsets, NOT_SPACE), Trainer(net, 5e-3)
         for _ in range(WARM_UP_EPOCHS):
             trainer.learn(_class_of(suffixes(data, found), classes), found.bounds)
-        net = _train(drawn.where(F.pmod("order", F.lit(TRAIN_EVERY)) == 0), trainer.net, classes)
+        net = trainer.net
+    net = _train(corpus.where(f"text IS NOT NULL AND pmod(xxhash64(text), {TRAIN_EVERY}) = 0"), net, classes)
 
     # The least count at which the words counted so often are at most HEAD_WORDS.
     least, held = 1 << 62, 0
