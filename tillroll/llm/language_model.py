@@ -6,8 +6,8 @@ whole training corpus. Words with the same last three bytes form a class, if the
 are frequent together; all others share one, and the text's end has its own.
 
 Training is truncated backpropagation through time in numpy. It starts from a
-short warm-up on the driver; then every task trains on its part of a fixed share
-of the corpus, and the weights are averaged. Scoring runs many texts side by side
+short warm-up on the driver; then every task trains on its part of the corpus, and
+the weights are averaged. Scoring runs many texts side by side
 and carries the state of each from window to window, so a text of any length is
 scored as a whole.
 
@@ -37,8 +37,6 @@ WINDOW = 32
 LANES = 128
 HEAD_WORDS = 1 << 19
 SCORE_BYTES = 8 << 20
-# One in so many training documents trains the network; counts use them all.
-TRAIN_EVERY = 8
 WARM_UP_TEXTS = 400
 WARM_UP_CHARACTERS = 20_000
 WARM_UP_EPOCHS = 4
@@ -170,7 +168,9 @@ class Trainer:
             states, state = _run(net, inputs, begins, state, trace)
             valid = lanes.texts[at : at + len(inputs)] >= 0
             at += len(inputs)
-            error = np.exp(_log_softmax(states @ net.output + net.bias))
+            error = states @ net.output + net.bias
+            np.exp(error - error.max(axis=-1, keepdims=True), out=error)
+            error /= error.sum(axis=-1, keepdims=True)
             np.put_along_axis(error, targets[..., None], np.take_along_axis(error, targets[..., None], -1) - 1, -1)
             error *= (valid / max(1, valid.sum()))[..., None].astype(np.float32)
             back, pushed = error @ net.output.T, np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
@@ -294,7 +294,7 @@ def score_documents(documents: DataFrame, training: DataFrame, doc_id: str = "do
         for _ in range(WARM_UP_EPOCHS):
             trainer.learn(_class_of(suffixes(data, found), classes), found.bounds)
         net = trainer.net
-    net = _train(corpus.where(f"text IS NOT NULL AND pmod(xxhash64(text), {TRAIN_EVERY}) = 0"), net, classes)
+    net = _train(corpus.where("text IS NOT NULL"), net, classes)
 
     # The least count at which the words counted so often are at most HEAD_WORDS.
     least, held = 1 << 62, 0
