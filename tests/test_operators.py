@@ -83,6 +83,21 @@ def test_current_lines_versions_and_repeats(spark):
     assert got == [(0, 4), (0, 6), (1, 5), (2, 3), (3, 1)]
 
 
+def test_current_lines_keep_known_values_over_null(spark):
+    # Made-up versions of a line that tie on arrival time and quantity.
+    same = T(2020, 1, 2)
+    rows = [
+        _line(1, 1, 2, same, product=None),
+        _line(1, 1, 2, same, product=7, cur=None),
+        _line(1, 1, 2, same, product=7, cur="EUR"),
+        _line(1, 1, 2, same, product=3, cur="USD"),
+        _line(2, 1, 2, same, product=9, date=D(2019, 12, 31)),
+        _line(2, 1, 2, same, product=None),
+    ]
+    got = current_lines(spark.createDataFrame(rows, ORDER_LINES)).collect()
+    assert sorted((r.order_number, r.product_key, r.currency_code) for r in got) == [(1, 7, "EUR"), (2, None, "USD")]
+
+
 def test_split_valid_lines(spark):
     rows = [
         _line(1, 1, 2, T(2020, 1, 1), cur=" eur "),

@@ -3,8 +3,10 @@
 The order line export is an arrival log. An order line may arrive several times:
 as exact repeats and as later corrected versions. The *current lines* are the
 distinct rows, keeping for each non-NULL (order_number, line_item) only the
-latest arrival (ties: larger quantity, NULL lowest); rows without an order
-number have no key to be corrected by and stay once per distinct row.
+latest arrival; ties go to the larger quantity, then to the larger value of the
+other columns in order, NULL lowest, so that a known product or currency is never
+lost to a NULL. Rows without an order number have no key to be corrected by and
+stay once per distinct row.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ def current_lines(order_lines: DataFrame) -> DataFrame:
     ).orderBy(
         F.col("loaded_at").desc_nulls_last(),
         F.col("quantity").desc_nulls_last(),
-        *[F.col(c).asc_nulls_first() for c in rest],
+        *[F.col(c).desc_nulls_last() for c in rest],
     )
     return (
         order_lines.withColumn("__version", F.row_number().over(w))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.demographics import age_group
+from tillroll.functions.parsing import strip
 from tillroll.functions.ratios import pct, ratio
 from tillroll.operators.joins import bounded_broadcast, join_null_safe
 from tillroll.operators.ranking import exact_percentiles, rank_desc, row_positions, tile_of_position
@@ -25,7 +26,7 @@ def customers_in_state(customers: DataFrame, state: str = "California") -> DataF
 
 
 def _fold(c: Column) -> Column:
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(strip(c))
 
 
 def customers_in_state_normalized(customers: DataFrame, state: str = "California") -> DataFrame:
