@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("order_lines", "products", "customers", "stores", "exchange_rates")
+TABLES = ("order_lines", "products", "customers", "stores", "exchange_rates", "returns")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -1,5 +1,5 @@
 """Job entry points: one function per report, taking a session and the folder
-that holds the five raw tables (``<root>/<table>.parquet``).
+that holds the six raw tables (``<root>/<table>.parquet``).
 
 Each loads the tables with their declared schemas, resolves the current order
 lines, and returns the report as a lazy DataFrame. The ingest jobs write
@@ -9,12 +9,16 @@ checkpoint root and return the clean table as read back.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.lines import current_lines
 from tillroll import refresh
-from tillroll.plans import approx, customers as cu, models, orders as od, products as pr, quality as qa, stores as st
+from tillroll.plans import approx, baskets as ba, customers as cu, mart, models, orders as od, products as pr, quality as qa, stores as st
 from tillroll.sources import ingest as ig
+from tillroll.sources.checkpoints import materialize
 from tillroll.sources.tables import load_tables, read_table
 from tillroll.streaming import increments, upsert
 
@@ -141,6 +145,28 @@ def category_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
     return pr.category_yoy_growth(_lines(spark, root), _t(spark, root).products)
 
 
+def product_net_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return pr.product_net_sales(_lines(spark, root), t.products, t.returns)
+
+
+def product_profitability(spark: SparkSession, root: str) -> DataFrame:
+    return pr.product_profitability(_lines(spark, root), _t(spark, root).products)
+
+
+def category_price_bands(spark: SparkSession, root: str, edges: Sequence[float] = pr.PRICE_EDGES) -> DataFrame:
+    return pr.category_price_bands(_lines(spark, root), _t(spark, root).products, edges)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return ba.products_bought_together(_lines(spark, root))
+
+
+def product_recommendations(spark: SparkSession, root: str, k: int = 10, as_of: dt.date | None = None) -> DataFrame:
+    t = _t(spark, root)
+    return ba.product_recommendations(materialize(_lines(spark, root)), t.products, t.customers, k, as_of)
+
+
 # Stores.
 def top_stores_by_transactions(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return st.top_stores_by_transactions(_lines(spark, root), n)
@@ -196,6 +222,11 @@ def store_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return st.store_scorecard(_lines(spark, root), t.products, t.stores)
 
 
+def store_net_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return st.store_net_sales(_lines(spark, root), t.products, t.returns)
+
+
 # Customers.
 def customers_in_state(spark: SparkSession, root: str, state: str = "California") -> DataFrame:
     return cu.customers_in_state(_t(spark, root).customers, state)
@@ -332,6 +363,19 @@ def ingest_exchange_rates(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out.table)
 
 
+def ingest_returns(spark: SparkSession, root: str) -> DataFrame:
+    out = ig.ingest_returns(spark, root, ig.new_run_folder(spark, "ingest_returns"))
+    return spark.read.parquet(out.table)
+
+
+# The wide sales table.
+def build_sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Write the sales mart to a fresh folder, as a catalog table of its own, and return it."""
+    folder = ig.new_run_folder(spark, "build_sales_mart")
+    table = folder.rsplit("/", 1)[-1].replace("-", "_")
+    return mart.write_sales_mart(mart.sales_mart(_lines(spark, root), _t(spark, root)), table, f"{folder}/sales")
+
+
 # Incremental merge.
 def merge_order_lines_increment(spark: SparkSession, root: str) -> DataFrame:
     """Merge the order line log into a current-lines table one arrival year at

@@ -74,7 +74,7 @@ def split_valid_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantined
 
 
-def product_prices(products: DataFrame, *extra: str) -> DataFrame:
+def product_prices(products: DataFrame, *extra: str | F.Column) -> DataFrame:
     """One row per product: key, parsed price and the requested extra columns."""
     return products.select(
         "product_key", parse_price("unit_price_raw").alias("unit_price_usd"), *extra

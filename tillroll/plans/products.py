@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from tillroll.functions.ratios import pct, ratio
 from tillroll.operators.joins import bounded_broadcast, join_null_safe
 from tillroll.operators.lines import line_revenue, product_prices
 from tillroll.operators.ranking import rank_desc, weighted_before
+from tillroll.operators.returns import with_returned_quantity
 from tillroll.operators.windows import previous_value, top_k_per_group
-from tillroll.sources.schemas import MONEY_TYPE
+from tillroll.sources.schemas import MONEY_TYPE, PRICE_TYPE
 from tillroll.sources.checkpoints import materialize
 
 
@@ -229,3 +232,76 @@ def category_yoy_growth(lines: DataFrame, products: DataFrame) -> DataFrame:
         prev.alias("prev_year_sales"),
         pct(F.col("total_sales") - prev, prev).alias("yoy_growth_pct"),
     )
+
+
+def _units(name: str) -> F.Column:
+    return F.coalesce(F.sum(name), F.lit(0)).cast("long")
+
+
+def _money(units: F.Column) -> F.Column:
+    return (units.cast("decimal(20,0)") * F.col("unit_price_usd")).cast(MONEY_TYPE)
+
+
+def product_net_sales(lines: DataFrame, products: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per catalog product with a line: units sold and returned, the return rate, and
+    revenue before and after returns. Lines are summed per product before the product
+    join."""
+    sold = with_returned_quantity(lines.where(F.col("product_key").isNotNull()), returns)
+    sums = sold.groupBy("product_key").agg(_units("quantity").alias("sold_units"), _units("returned_quantity").alias("returned_units"))
+    sold_units, returned_units = F.col("sold_units"), F.col("returned_units")
+    return sums.join(product_prices(products), "product_key").select(
+        "product_key",
+        "sold_units",
+        "returned_units",
+        F.when(sold_units >= 1, pct(returned_units, sold_units)).alias("return_rate_pct"),
+        _money(sold_units).alias("gross_revenue"),
+        _money(sold_units - returned_units).alias("net_revenue"),
+    )
+
+
+def product_profitability(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, cost, gross profit and margin of every product with priced lines, without
+    regard to returns. The unit cost is taken in whole cents, so all sums are exact."""
+    volumes = (
+        lines.where(F.col("product_key").isNotNull() & F.col("quantity").isNotNull())
+        .groupBy("product_key")
+        .agg(F.sum("quantity").alias("total_volume"))
+    )
+    dim = product_prices(products, "category", F.col("unit_cost_usd").try_cast("decimal(17,2)").alias("unit_cost"))
+    priced = volumes.join(dim.where(F.col("unit_price_usd").isNotNull()), "product_key")
+    priced = priced.withColumn("revenue", _money(F.col("total_volume"))).withColumn(
+        "cost", (F.col("total_volume").cast("decimal(20,0)") * F.col("unit_cost")).cast(MONEY_TYPE)
+    )
+    profit = (F.col("revenue") - F.col("cost")).cast(MONEY_TYPE)
+    return priced.select(
+        "product_key", "category", "total_volume", "revenue", "cost", profit.alias("gross_profit"), pct(profit, "revenue").alias("margin_pct")
+    )
+
+
+# Default lower edges of the price bands above the first, in USD.
+PRICE_EDGES = (50, 100, 250, 500, 1000)
+
+
+def category_price_bands(lines: DataFrame, products: DataFrame, edges: Sequence[float] = PRICE_EDGES) -> DataFrame:
+    """Products and units sold per category and unit-price band.
+
+    A product's band is the number of ascending ``edges`` at or below its price; one
+    without a price has no band, and those of a category share a row. Unsold products
+    count with no units."""
+    cents = [Decimal(str(edge)).quantize(Decimal("0.01")) for edge in edges]
+    if cents != sorted(set(cents)):
+        raise ValueError(f"price edges must ascend: {list(edges)}")
+    steps = F.array(*[F.lit(edge).cast(PRICE_TYPE) for edge in cents]) if cents else F.array().cast(f"array<{PRICE_TYPE.simpleString()}>")
+    band = F.when(F.col("unit_price_usd").isNotNull(), F.size(F.filter(steps, lambda edge: edge <= F.col("unit_price_usd"))))
+    sold = product_prices(products, "category").join(product_volumes(lines), "product_key", "left")
+    bands = sold.groupBy("category", band.alias("price_band")).agg(
+        F.count("*").alias("product_count"), _units("total_volume").alias("total_volume")
+    )
+    return bands.select(
+        "category",
+        "price_band",
+        F.get(steps, F.col("price_band") - 1).alias("price_from"),
+        F.get(steps, F.col("price_band")).alias("price_to"),
+        "product_count",
+        "total_volume",
+    )

@@ -1,13 +1,14 @@
 """DuckDB reference SQL for the analyses.
 
 Each ``sql/<name>.sql`` (in the package of the analysis) states, independently of the Spark code, what the
-analysis of that name returns, over views named after the five raw tables.
-The statements may use three shared relations, defined here once:
+analysis of that name returns, over views named after the six raw tables.
+The statements may use shared relations, defined here once:
 
 * ``current_lines``: the current order lines (latest version per key,
   distinct rows without an order number);
 * ``priced_products``: products with ``unit_price_usd``, the parsed price;
-* ``daily_rates``: one parsed rate per currency and day, the largest.
+* ``daily_rates``: one parsed rate per currency and day, the largest;
+* ``valid_returns``: the returns that pass every check against their line.
 
 Tests run the statements with DuckDB and compare them with the Spark results.
 """
@@ -51,6 +52,15 @@ daily_rates AS (
     SELECT currency, rate_date, max(rate) AS exchange
     FROM parsed_rates WHERE rate IS NOT NULL
     GROUP BY currency, rate_date
+),
+valid_returns AS (
+    SELECT return_id, order_number, line_item, return_date, returned_quantity
+    FROM (
+        SELECT r.*, l.quantity, sum(r.returned_quantity) OVER (PARTITION BY r.order_number, r.line_item) AS claimed
+        FROM (SELECT DISTINCT * FROM returns WHERE returned_quantity >= 1) r
+        JOIN current_lines l ON r.order_number = l.order_number AND r.line_item = l.line_item
+    )
+    WHERE claimed <= COALESCE(quantity, 0)
 )
 """
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.demographics import age_in_years
 from tillroll.functions.ratios import pct, ratio
+from tillroll.operators.lines import product_prices
 from tillroll.operators.ranking import rank_desc
+from tillroll.operators.returns import with_returned_quantity
 from tillroll.operators.windows import previous_value, running_sum
 from tillroll.plans.orders import priced_terms
 from tillroll.plans.products import store_product_sums
@@ -211,3 +213,26 @@ def basket_size_by_channel(summary: DataFrame) -> DataFrame:
         F.avg("total_quantity").alias("avg_units"),
         ratio(F.sum("revenue_usd"), F.count("revenue_usd")).alias("avg_revenue"),
     )
+
+
+def store_net_sales(lines: DataFrame, products: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per store with lines: units sold and returned, the return rate, and revenue before
+    and after returns. A return counts for the store that sold the line.
+
+    Lines are summed per store and product first, so prices meet pairs, not lines."""
+    sold = with_returned_quantity(lines, returns)
+    pairs = sold.groupBy("store_key", "product_key").agg(F.sum("quantity").alias("sold"), F.sum("returned_quantity").alias("returned"))
+    priced = pairs.join(product_prices(products), "product_key", "left")
+
+    def revenue(units: F.Column) -> F.Column:
+        total = F.sum(units.cast("decimal(20,0)") * F.col("unit_price_usd"))
+        return F.coalesce(total, F.lit(0)).cast(MONEY_TYPE)
+
+    sums = priced.groupBy("store_key").agg(
+        F.coalesce(F.sum("sold"), F.lit(0)).cast("long").alias("sold_units"),
+        F.coalesce(F.sum("returned"), F.lit(0)).cast("long").alias("returned_units"),
+        revenue(F.col("sold")).alias("gross_revenue"),
+        revenue(F.col("sold") - F.col("returned")).alias("net_revenue"),
+    )
+    rate = F.when(F.col("sold_units") >= 1, pct("returned_units", "sold_units"))
+    return sums.select("store_key", "sold_units", "returned_units", rate.alias("return_rate_pct"), "gross_revenue", "net_revenue")

@@ -1,4 +1,4 @@
-"""Refresh of all reports: load the five tables, run the ingest jobs, resolve
+"""Refresh of all reports: load the six tables, run the ingest jobs, resolve
 the current order lines once, and write every report to its own folder.
 
 The current lines are materialized once under the session's checkpoint
@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.lines import current_lines
-from tillroll.plans import approx, customers as cu, models, orders as od, products as pr, quality as qa, stores as st
+from tillroll.plans import approx, baskets as ba, customers as cu, models, orders as od, products as pr, quality as qa, stores as st
 from tillroll.sources import ingest as ig
 from tillroll.sources.checkpoints import materialize
 from tillroll.sources.tables import Tables, load_tables
@@ -55,6 +55,12 @@ def report_builders(t: Tables, lines: DataFrame) -> dict[str, Callable[[], DataF
         "product_sales_span": lambda: pr.product_sales_span(lines),
         "monthly_category_revenue": lambda: pr.monthly_category_revenue(lines, p),
         "category_yoy_growth": lambda: pr.category_yoy_growth(lines, p),
+        "product_net_sales": lambda: pr.product_net_sales(lines, p, t.returns),
+        "product_profitability": lambda: pr.product_profitability(lines, p),
+        "category_price_bands": lambda: pr.category_price_bands(lines, p),
+        "products_bought_together": lambda: ba.products_bought_together(lines),
+        "product_recommendations": lambda: ba.product_recommendations(lines, p, c),
+        "store_net_sales": lambda: st.store_net_sales(lines, p, t.returns),
         "top_stores_by_transactions": lambda: st.top_stores_by_transactions(lines),
         "store_sales_rank": lambda: st.store_sales_rank(lines, s),
         "store_size_sales_bands": lambda: st.store_size_sales_bands(lines, s),
@@ -113,6 +119,7 @@ def refresh_reports(spark: SparkSession, root: str, out_dir: str, parallelism: i
         ("customers", ig.ingest_customers),
         ("stores", ig.ingest_stores),
         ("exchange_rates", ig.ingest_exchange_rates),
+        ("returns", ig.ingest_returns),
     ):
         done = job(spark, root, f"{out_dir}/tables")
         outputs.append((f"ingest_{name}", done.table))

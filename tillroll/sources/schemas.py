@@ -1,4 +1,4 @@
-"""Declared schemas of the five retail tables.
+"""Declared schemas of the six retail tables.
 
 Every field is nullable: the export guarantees nothing beyond what a check
 verifies. ``loaded_at`` is a wall-clock arrival time without a time zone, so it
@@ -64,12 +64,23 @@ EXCHANGE_RATES = T.StructType(
     ]
 )
 
+RETURNS = T.StructType(
+    [
+        T.StructField("return_id", T.LongType()),
+        T.StructField("order_number", T.LongType()),
+        T.StructField("line_item", T.IntegerType()),
+        T.StructField("return_date", T.DateType()),
+        T.StructField("returned_quantity", T.IntegerType()),
+    ]
+)
+
 SCHEMAS = {
     "order_lines": ORDER_LINES,
     "products": PRODUCTS,
     "customers": CUSTOMERS,
     "stores": STORES,
     "exchange_rates": EXCHANGE_RATES,
+    "returns": RETURNS,
 }
 
 TABLE_NAMES = tuple(SCHEMAS)

@@ -26,15 +26,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The five raw tables, lazily defined."""
+    """The six raw tables, lazily defined."""
 
     order_lines: DataFrame
     products: DataFrame
     customers: DataFrame
     stores: DataFrame
     exchange_rates: DataFrame
+    returns: DataFrame
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
-    """Define all five raw tables under ``root`` (nothing is read yet)."""
+    """Define all six raw tables under ``root`` (nothing is read yet)."""
     return Tables(**{name: read_table(spark, root, name) for name in SCHEMAS})
