@@ -258,12 +258,12 @@ def reaches(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(left) + len(right) - shared)
 
 
-def _full_sets(nodes: DataFrame, documents: DataFrame, sketches: DataFrame) -> DataFrame:
+def _full_sets(nodes: DataFrame, documents: DataFrame, known: DataFrame) -> DataFrame:
     """node and shingles, the full set, of each of ``nodes``.
 
-    Sets are made again, from the texts of the nodes in question only: one
-    document row of each node passes the scan's bit table."""
-    chosen = materialize(nodes.join(sketches.groupBy("node").agg(F.min("row_key").alias("row_key")), "node"))
+    Sets are made again, from the texts of the nodes in question only: the document
+    row that ``known`` names for each of them passes the scan's bit table."""
+    chosen = materialize(nodes.join(known.select("node", "row_key"), "node"))
     table = documents.sparkSession.sparkContext.broadcast(bit_table(chosen, "row_key"))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,9 +279,9 @@ def _full_sets(nodes: DataFrame, documents: DataFrame, sketches: DataFrame) -> D
     return materialize(found.join(chosen, "row_key").select("node", "shingles").dropDuplicates(["node"]))
 
 
-def _verify(pairs: DataFrame, documents: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, documents: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
-    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), documents, sketches)
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), documents, known)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -319,18 +319,18 @@ def near_duplicate_components(
     similarity = similarity_percent / 100
     docs = documents.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"), _row_key(doc_id, text))
     sketches = materialize(_sketches(docs))
-    full = sketches.where("node IS NOT NULL")
-    signatures = full.select("node", "signature").dropDuplicates(["node"])
+    known = materialize(sketches.where("node IS NOT NULL").select("node", "row_key", "signature", "bands").dropDuplicates(["node"]))
+    signatures = known.select("node", "signature")
 
-    bands = full.select("node", F.posexplode("bands").alias("band", "key"))
+    bands = known.select("node", F.posexplode("bands").alias("band", "key"))
     chosen = bands.groupBy("band", "key").agg(
         F.min(F.struct(F.xxhash64("band", "node").alias("order"), "node")).alias("first"), F.max(F.struct(F.xxhash64("band", "node").alias("order"), "node")).alias("last")
     )
     chosen = chosen.where("first <> last").select("band", "key", F.col("first.node").alias("b"))
-    buckets = materialize(bands.join(chosen, ["band", "key"]).distinct())
+    buckets = materialize(bands.join(chosen, ["band", "key"]))
     pairs = buckets.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).where("a <> b").distinct()
     candidates = _prune(_with_signatures(pairs, signatures), similarity)
-    links = materialize(_verify(materialize(candidates), docs, full, similarity_percent))
+    links = materialize(_verify(materialize(candidates), docs, known, similarity_percent))
     components = connected_components(links)
 
     labelled = materialize(_label(buckets, components))
@@ -338,7 +338,7 @@ def near_duplicate_components(
         strays = materialize(_compare_strays(labelled, links.count()))
         if strays.isEmpty():
             break
-        found = materialize(_verify(materialize(_prune(_with_signatures(strays, signatures), similarity)), docs, full, similarity_percent))
+        found = materialize(_verify(materialize(_prune(_with_signatures(strays, signatures), similarity)), docs, known, similarity_percent))
         links = materialize(links.unionByName(found))
         components = connected_components(links)
         labelled = materialize(_label(buckets, components))
@@ -348,7 +348,7 @@ def near_duplicate_components(
     low, high = F.min("component").alias("low"), F.max("component").alias("high")
     mixed = labelled.groupBy("band", "key").agg(low, high).where("low <> high")
     members = materialize(labelled.join(mixed, ["band", "key"], "left_semi").join(signatures, "node"))
-    sets = _full_sets(_undecided(members, similarity), docs, full)
+    sets = _full_sets(_undecided(members, similarity), docs, known)
     more = _links_in_blocks(members.join(sets, "node"), similarity, similarity_percent)
     components = connected_components(links.unionByName(more))
 
