@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tillroll.llm import bpe, decontamination, language_model, near_duplicates, neighbours, sharding, toxicity
+from tillroll.llm import bpe, decontamination, language_model, near_duplicates, neighbours, set_links, sharding, toxicity
 
 tokenizers = pytest.importorskip("tokenizers")
 
@@ -62,6 +62,7 @@ def test_near_duplicates_link_every_similar_pair(documents):
 
 def test_near_duplicates_in_a_bucket_of_many_blocks(spark, monkeypatch):
     # Made-up texts: variants of one text, most pairs of them just below the threshold.
+    monkeypatch.setattr(set_links, "BLOCK", 8)
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)
     pick = random.Random(5)
     rows = []

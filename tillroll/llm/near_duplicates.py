@@ -26,18 +26,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
-from itertools import groupby
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import NOT_SPACE, Words, grams, lists, slices, text_bytes, words
+from tillroll.llm.batches import NOT_SPACE, grams, lists, slices, text_bytes, words
 from tillroll.llm.components import connected_components
-from tillroll.llm.joins import left_join_known
-from tillroll.llm.membership import bit_table, maybe_in
+from tillroll.llm.set_links import BLOCK, Collection, label, mixed_buckets, row_key, shingle_sets, smallest_ids
 from tillroll.sources.checkpoints import materialize
 
 SHINGLE = 5
@@ -46,8 +44,6 @@ BANDS = 20
 ROWS = 5
 BATCH = 20
 MISS_PROBABILITY = 1e-6
-BLOCK = 256
-BLOCK_BYTES = 1 << 23
 REPRESENTATIVES = 4
 
 _random = np.random.Generator(np.random.PCG64(7))
@@ -55,18 +51,6 @@ _FACTORS = _random.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32
 _TERMS = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
 
 
-def shingle_sets(found: Words, size: int = SHINGLE) -> list[np.ndarray]:
-    """Each text's distinct shingles as sorted 64-bit hashes. A text of fewer
-    words is one shingle; one without words has none."""
-    hashes, out = grams(found.keys, size), []
-    for first, last in zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist()):
-        if last - first >= size:
-            out.append(np.unique(hashes[first : last - size + 1]))
-        else:
-            out.append(grams(found.keys[first:last], last - first) if last > first else hashes[:0])
-    return out
-
-
 def signature(shingles: np.ndarray) -> np.ndarray:
     """MinHash values of a non-empty set, each the minimum of a random linear hash."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -112,7 +96,7 @@ def _sketches(documents: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets = text_bytes(batch.column("text"))
-            sets = shingle_sets(words(data, offsets, NOT_SPACE))
+            sets = shingle_sets(words(data, offsets, NOT_SPACE), SHINGLE)
             full = np.array([len(s) > 0 for s in sets])
             signatures = np.array([signature(s) for s in sets if len(s)], np.uint32).reshape(-1, BANDS * ROWS)
             bands = np.stack([grams(row.astype(np.uint64), ROWS)[::ROWS] for row in signatures]) if len(signatures) else np.zeros((0, BANDS), np.uint64)
@@ -148,9 +132,12 @@ def _with_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     return pairs.join(signatures.toDF("a", "sa"), "a").join(signatures.toDF("b", "sb"), "b")
 
 
-def _label(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """The component of each member of each bucket; its own node if it has no link."""
-    return buckets.join(components, "node", "left").select("band", "key", "node", F.coalesce("component", "node").alias("component"))
+def shares_first_band(table: np.ndarray, band: int, i: int, others: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether each of ``others`` may be similar to row ``i`` and shares no earlier band
+    with it; so a pair is met in one bucket only."""
+    seen = band * ROWS
+    earlier = (table[others, :seen] == table[i, :seen]).reshape(len(others), band, ROWS).all(axis=2).any(axis=1)
+    return ~earlier & may_be_similar(np.broadcast_to(table[i], (len(others), table.shape[1])), table[others], similarity)
 
 
 def _compare_strays(labelled: DataFrame, seed: int) -> DataFrame:
@@ -168,139 +155,6 @@ def _compare_strays(labelled: DataFrame, seed: int) -> DataFrame:
     return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
 
 
-def _deal(members: DataFrame, payload: str) -> DataFrame:
-    """``members`` dealt to blocks of about ``BLOCK`` nodes and ``BLOCK_BYTES`` of ``payload``
-    within their bucket. A ``place`` is a pair of blocks, or one block by itself."""
-    count = F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length(payload)) / BLOCK_BYTES)
-    sizes = members.groupBy("band", "key").agg(F.ceil(count).alias("blocks"))
-    return (
-        members.join(sizes, ["band", "key"])
-        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("place", F.xxhash64("band", "key", F.least("own", "other"), F.greatest("own", "other")))
-        .repartition("place")
-        .sortWithinPartitions("place")
-    )
-
-
-class _Place:
-    """The rows of one place, and which of its pairs are to be compared."""
-
-    def __init__(self, rows: list[tuple], similarity: float) -> None:
-        _, bands, own, self.nodes, components, signatures, *self.sets = zip(*rows)
-        self.band, self.own, self.similarity = bands[0], np.array(own), similarity
-        self.one_block = self.own.min() == self.own.max()
-        self.component = np.unique(np.array(components, "S32"), return_inverse=True)[1]
-        self.table = np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, BANDS * ROWS)
-
-    def partners(self, i: int) -> np.ndarray:
-        """Later rows that may be similar to row ``i``, lie in another component and
-        share no earlier band with it; so each pair is met in one bucket only."""
-        other = np.flatnonzero((self.component[i + 1 :] != self.component[i]) & (self.one_block | (self.own[i + 1 :] != self.own[i]))) + i + 1
-        seen = self.band * ROWS
-        earlier = (self.table[other, :seen] == self.table[i, :seen]).reshape(len(other), self.band, ROWS).all(axis=2).any(axis=1)
-        other = other[~earlier]
-        return other[may_be_similar(np.broadcast_to(self.table[i], (len(other), self.table.shape[1])), self.table[other], self.similarity)]
-
-    def tie(self, i: int, j: int) -> None:
-        self.component[self.component == self.component[j]] = self.component[i]
-
-
-def _places(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[_Place]:
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    for _, group in groupby(rows, key=lambda row: row[0]):
-        yield _Place(list(group), similarity)
-
-
-def _undecided(members: DataFrame, similarity: float) -> DataFrame:
-    """The nodes that have a possible link, by signatures, into another component of a bucket."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for place in _places(batches, similarity):
-            found = np.zeros(len(place.nodes), bool)
-            for i in range(len(found) - 1):
-                partners = place.partners(i)
-                found[partners] = True
-                found[i] |= len(partners) > 0
-            yield pa.RecordBatch.from_arrays([pa.array(place.nodes, pa.binary()).filter(pa.array(found))], ["node"])
-
-    dealt = _deal(members, "signature").select("place", "band", "own", "node", "component", "signature")
-    return dealt.mapInArrow(compare, "node binary").distinct()
-
-
-def _links_in_blocks(members: DataFrame, similarity: float, percent: int) -> DataFrame:
-    """Links (a, b) that tie together the components of each bucket.
-
-    ``members`` carry their full ``shingles``. A task compares the pairs of its
-    place and returns links alone, leaving out pairs that its earlier links connect."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for place in _places(batches, similarity):
-            sets, found = [np.frombuffer(s, np.uint64) for s in place.sets[0]], []
-            for i in range(len(sets) - 1):
-                for j in place.partners(i):
-                    if place.component[i] != place.component[j] and reaches(sets[i], sets[j], percent):
-                        place.tie(i, j)
-                        found.append((place.nodes[i], place.nodes[j]))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*found)], ["a", "b"])
-
-    dealt = _deal(members, "shingles").select("place", "band", "own", "node", "component", "signature", "shingles")
-    return dealt.mapInArrow(compare, "a binary, b binary")
-
-
-def reaches(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
-    """Whether two non-empty sorted sets have at least this Jaccard similarity."""
-    if 100 * min(len(left), len(right)) < percent * max(len(left), len(right)):
-        return False
-    at = np.minimum(np.searchsorted(right, left), len(right) - 1)
-    shared = int((right[at] == left).sum())
-    return 100 * shared >= percent * (len(left) + len(right) - shared)
-
-
-def _full_sets(nodes: DataFrame, documents: DataFrame, known: DataFrame) -> DataFrame:
-    """node and shingles, the full set, of each of ``nodes``.
-
-    Sets are made again, from the texts of the nodes in question only: the document
-    row that ``known`` names for each of them passes the scan's bit table."""
-    chosen = materialize(nodes.join(known.select("node", "row_key"), "node"))
-    table = documents.sparkSession.sparkContext.broadcast(bit_table(chosen, "row_key"))
-
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            keys = batch.column("row_key").to_numpy()
-            some = np.flatnonzero(maybe_in(table.value, keys.view(np.uint64)))
-            if len(some):
-                data, offsets = text_bytes(batch.column("text").take(pa.array(some)))
-                sets = [s.tobytes() for s in shingle_sets(words(data, offsets, NOT_SPACE))]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.array(sets, pa.binary())], ["row_key", "shingles"])
-
-    found = documents.mapInArrow(full_sets, "row_key long, shingles binary")
-    return materialize(found.join(chosen, "row_key").select("node", "shingles").dropDuplicates(["node"]))
-
-
-def _verify(pairs: DataFrame, documents: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
-    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), documents, known)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = zip(batch.column("xa"), batch.column("xb"))
-            keep = [reaches(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair), percent) for pair in both]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return (
-        pairs.join(sets.toDF("a", "xa"), "a")
-        .join(sets.toDF("b", "xb"), "b")
-        .select("a", "b", "xa", "xb")
-        .mapInArrow(compare, "a binary, b binary")
-    )
-
-
-def _row_key(doc_id: str, text: str) -> F.Column:
-    return F.xxhash64(doc_id, text).alias("row_key")
-
-
 def near_duplicate_components(
     documents: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity_percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
@@ -317,46 +171,40 @@ def near_duplicate_components(
     component of such documents alone has a NULL id.
     """
     similarity = similarity_percent / 100
-    docs = documents.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"), _row_key(doc_id, text))
+    docs = documents.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"), row_key(doc_id, text))
     sketches = materialize(_sketches(docs))
     known = materialize(sketches.where("node IS NOT NULL").select("node", "row_key", "signature", "bands").dropDuplicates(["node"]))
     signatures = known.select("node", "signature")
+    collection = Collection(docs, known, SHINGLE, similarity_percent)
 
     bands = known.select("node", F.posexplode("bands").alias("band", "key"))
-    chosen = bands.groupBy("band", "key").agg(
-        F.min(F.struct(F.xxhash64("band", "node").alias("order"), "node")).alias("first"), F.max(F.struct(F.xxhash64("band", "node").alias("order"), "node")).alias("last")
-    )
+    order = F.struct(F.xxhash64("band", "node").alias("order"), "node")
+    chosen = bands.groupBy("band", "key").agg(F.min(order).alias("first"), F.max(order).alias("last"))
     chosen = chosen.where("first <> last").select("band", "key", F.col("first.node").alias("b"))
     buckets = materialize(bands.join(chosen, ["band", "key"]))
     pairs = buckets.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).where("a <> b").distinct()
-    candidates = _prune(_with_signatures(pairs, signatures), similarity)
-    links = materialize(_verify(materialize(candidates), docs, known, similarity_percent))
-    components = connected_components(links)
+    buckets = buckets.select("band", "key", "node")
 
-    labelled = materialize(_label(buckets, components))
+    def links_of(candidates: DataFrame) -> DataFrame:
+        return materialize(collection.verified(materialize(_prune(_with_signatures(candidates, signatures), similarity))))
+
+    links = links_of(pairs)
+    labelled = materialize(label(buckets, connected_components(links)))
     while True:
         strays = materialize(_compare_strays(labelled, links.count()))
         if strays.isEmpty():
             break
-        found = materialize(_verify(materialize(_prune(_with_signatures(strays, signatures), similarity)), docs, known, similarity_percent))
+        found = links_of(strays)
         links = materialize(links.unionByName(found))
-        components = connected_components(links)
-        labelled = materialize(_label(buckets, components))
+        labelled = materialize(label(buckets, connected_components(links)))
         if 100 * found.count() < strays.count():
             break
 
-    low, high = F.min("component").alias("low"), F.max("component").alias("high")
-    mixed = labelled.groupBy("band", "key").agg(low, high).where("low <> high")
-    members = materialize(labelled.join(mixed, ["band", "key"], "left_semi").join(signatures, "node"))
-    sets = _full_sets(_undecided(members, similarity), docs, known)
-    more = _links_in_blocks(members.join(sets, "node"), similarity, similarity_percent)
-    components = connected_components(links.unionByName(more))
-
-    joined = left_join_known(sketches, components, "node").withColumn("group", F.coalesce("component", "node"))
-    smallest = joined.where("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("low"))
-    return left_join_known(joined, smallest, "group").select(
-        F.col("id").alias(doc_id), "n_shingles", F.coalesce("low", "id").alias("component_id"), "node", F.col("group").alias("component"), "row_key"
-    )
+    mixed = labelled.join(mixed_buckets(labelled), ["band", "key"], "left_semi")
+    members = materialize(mixed.join(signatures.withColumnRenamed("signature", "sketch"), "node"))
+    more = collection.remaining_links(members, partial(shares_first_band, similarity=similarity))
+    found = smallest_ids(sketches, connected_components(links.unionByName(more)))
+    return found.select(F.col("id").alias(doc_id), "n_shingles", "component_id", "node", "component", "row_key")
 
 
 def keep_one_of_each(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -367,10 +215,10 @@ def keep_one_of_each(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     first = rows.groupBy("component").agg(F.min("order").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = rows.join(first.select("component", F.col("first.row_key").alias("kept_key")), "component")
     keys = materialize(copies.groupBy("row_key", (F.col("row_key") == F.col("kept_key")).alias("kept")).agg(F.count("*").alias("n")).where("n > 1 OR NOT kept"))
-    row_key = _row_key(doc_id, text)
-    single = documents.join(keys.select("row_key"), row_key == keys["row_key"], "left_anti")
+    own = row_key(doc_id, text)
+    single = documents.join(keys.select("row_key"), own == keys["row_key"], "left_anti")
     repeated = keys.where("kept").select("row_key")
-    again = documents.join(repeated, row_key == repeated["row_key"], "left_semi").withColumn("__row_key", row_key)
+    again = documents.join(repeated, own == repeated["row_key"], "left_semi").withColumn("__row_key", own)
     return single.unionByName(again.dropDuplicates(["__row_key"]).drop("__row_key"))
 
 
