@@ -110,7 +110,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
 
 def _frequent(keys: DataFrame, least: int) -> DataFrame:
-    return keys.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key")
+    return materialize(keys.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key"))
 
 
 def _grow(documents: DataFrame, frequent_words: np.ndarray, frontier: np.ndarray, least: int) -> DataFrame:
@@ -183,7 +183,7 @@ def _frequencies(documents: DataFrame, parts: DataFrame) -> DataFrame:
             keys = runs.phrase_keys(size)
             yield [keys[keys != 0].view(np.int64)]
 
-    table = documents.sparkSession.sparkContext.broadcast(bit_table(_scan(parts.withColumnRenamed("phrase", "text"), "key long", whole), "key"))
+    table = documents.sparkSession.sparkContext.broadcast(bit_table(materialize(_scan(parts.withColumnRenamed("phrase", "text"), "key long", whole)), "key"))
 
     def rows(runs: _Runs) -> Iterator[list]:
         for size in range(2, LONGEST):
@@ -237,9 +237,9 @@ def collocations(documents: DataFrame, text: str = "text", lang: str = "lang", t
     frequent = materialize(counts.where(F.col("f") >= least))
     frequent_table = bit_table(frequent, "key")
 
-    # The rarest words, as long as they and all rarer ones make up a small share of the text.
-    by_frequency = counts.groupBy("lang", "f").agg((F.count("*") * F.col("f")).alias("words"))
-    totals = by_frequency.groupBy("lang").agg(F.sum("words").alias("n"))
+    # The rarest frequent words, as long as together they make up a small share of the text.
+    totals = materialize(counts.groupBy("lang").agg(F.sum("f").alias("n")))
+    by_frequency = frequent.groupBy("lang", "f").agg((F.count("*") * F.col("f")).alias("words"))
     below = F.expr("sum(words) OVER (PARTITION BY lang ORDER BY f)")
     opening = by_frequency.withColumn("below", below).join(totals, "lang").where(F.col("below") <= OPENING_SHARE * F.col("n"))
     reach = totals.join(opening.groupBy("lang").agg(F.max("f").alias("upto")), "lang", "left")
@@ -252,7 +252,7 @@ def collocations(documents: DataFrame, text: str = "text", lang: str = "lang", t
         order = "row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase)"
         ranked = materialize(scored.withColumn("rank", F.expr(order)).where(F.col("rank") <= top))
         last = ranked.where((F.col("rank") == top) & (F.col("score") > 0)).select("lang", F.col("score").alias("least_score"))
-        wanted = F.coalesce(F.floor(1000 * F.col("n").cast("decimal(20,0)") / F.col("least_score")).cast("long"), F.col("n"))
+        wanted = F.coalesce(F.least(F.floor(1000 * F.col("n").cast("decimal(20,0)") / F.col("least_score")).cast("long"), F.col("n")), F.col("n"))
         wider = materialize(reach.join(last, "lang", "left").select("lang", "n", F.greatest("upto", wanted).alias("upto")))
         if wider.join(reach.withColumnRenamed("upto", "before"), "lang").where("upto > before").isEmpty():
             return ranked.select("lang", F.col("rank").cast("int").alias("rank"), "phrase", "a", "l", "r", "n", "score")

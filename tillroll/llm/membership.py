@@ -16,10 +16,10 @@ MAX_WORDS = 1 << 20
 
 
 def bit_table(keys: DataFrame, key: str) -> np.ndarray:
-    """The table of the non-null values of ``keys[key]``, a bigint column."""
+    """The table of the non-null values of ``keys[key]``, a bigint column. ``keys`` is read twice."""
     keys = keys.select(F.col(key).alias("key")).where("key IS NOT NULL")
-    size = 1 << 10
-    while size < min(MAX_WORDS, keys.count()):
+    size, enough = 1 << 10, min(MAX_WORDS, keys.count())
+    while size < enough:
         size *= 2
     word = F.col("key").bitwiseAND(F.lit(size - 1))
     bits = F.expr("shiftleft(1L, CAST(shiftrightunsigned(key, 58) AS INT)) | shiftleft(1L, CAST(shiftrightunsigned(key, 52) & 63 AS INT))")
