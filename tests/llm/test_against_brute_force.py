@@ -1,5 +1,6 @@
 """Operators against plain versions of the same rule, and models on held-out rows."""
 
+import hashlib
 import os
 import random
 import re
@@ -10,8 +11,6 @@ import pytest
 
 from tillroll.llm import bpe, decontamination, language_model, near_duplicates, neighbours, set_links, sharding, toxicity
 
-tokenizers = pytest.importorskip("tokenizers")
-
 
 @pytest.fixture(scope="module")
 def documents(spark, data_dir):
@@ -77,7 +76,22 @@ def test_near_duplicates_in_a_bucket_of_many_blocks(spark, monkeypatch):
     assert got == want and 1 < len(set(want.values())) < len(want)
 
 
+def test_token_digests_equal_the_tokenizers_library(spark, monkeypatch, documents):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER)
+    library = tokenizers.Tokenizer.from_file(path)
+    rows = [(r.doc_id, r.text) for r in documents.select("doc_id", "text").collect()]
+    rows.append((-1, "Long text é of many words.\n" * 90_000 + "<|endoftext|> end"))  # more than one slice and piece
+    found = bpe.encode_documents(spark.createDataFrame(rows, "doc_id long, text string"), bpe.read_definition(path))
+    got = {r.doc_id: (r.n_tokens, r.ids, r.ids_sha256, r.decoded_sha256) for r in found.collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for doc, text in rows:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert got[doc] == (len(ids), ids, digest(" ".join(map(str, ids))), digest(library.decode(ids, skip_special_tokens=False))), doc
+
+
 def test_tokens_equal_the_tokenizers_library():
+    tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER)
     library, own = tokenizers.Tokenizer.from_file(path), bpe.Tokenizer(bpe.read_definition(path))
     pick = random.Random(3)

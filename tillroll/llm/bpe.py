@@ -20,16 +20,39 @@ import heapq
 import json
 import os
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm.batches import slices
+from tillroll.llm.batches import lists, slices
 
 TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 200_000
+PIECE_CHARACTERS = 1 << 20
+NEVER = 1 << 30  # the rank of a pair that does not merge
+SPACE = regex.compile(r"[ \n]")
+
+
+class Memo(dict):
+    """Results of ``make`` for short strings, made when first asked for. Once half of
+    ``CACHED_WORDS`` are held, these become the older half, and those asked for again
+    move back; so frequent words stay and the size is bounded."""
+
+    def __init__(self, make: Callable[[str], str]):
+        self.make = make
+        self.older: dict[str, str] = {}
+
+    def __missing__(self, key: str) -> str:
+        value = self.older.get(key) or self.make(key)
+        if len(key) < 64:
+            if len(self) >= CACHED_WORDS // 2:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
 
 
 def byte_symbols() -> list[str]:
@@ -66,7 +89,9 @@ class Tokenizer:
         model = parts["model"]
         self.ids: dict[str, int] = model["vocab"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
+        # By the ids of two symbols: the rank of their merge. By rank: the id of the result.
+        self.ranks = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(merges)}
+        self.merged = [self.ids[a + b] for a, b in merges]
         self.suffix: str = model["end_of_word_suffix"] or ""
         self.lookahead = sufficient_lookahead(merges, self.suffix)
         self.chunk = 4 * self.lookahead
@@ -77,78 +102,80 @@ class Tokenizer:
         self.word_pattern = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.of_byte = byte_symbols()
         self.to_byte = {s: b for b, s in enumerate(self.of_byte)}
-        self.cache: dict[str, tuple[int, str, str]] = {}
-
-    def _merge(self, symbols: list[str]) -> list[str]:
-        """Apply merges by rank, then from the left."""
-        ranks = self.ranks
-        if len(symbols) <= 32:
-            while len(symbols) > 1:
-                rank, at = min((ranks.get(pair, 1 << 30), i) for i, pair in enumerate(zip(symbols, symbols[1:])))
-                if rank == 1 << 30:
-                    break
-                symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        self.inner = [self.ids[s] for s in self.of_byte]
+        self.last = [self.ids[s + self.suffix] for s in self.of_byte]
+        self.width = {i: len(s.removesuffix(self.suffix)) for s, i in self.ids.items()}
+        self.ids_of_word = Memo(lambda word: " ".join(map(str, self.tokens(word))))
+        self.symbols_of_ids = Memo(lambda ids: " ".join(self.symbols[int(i)] for i in ids.split()))
+
+    def _merge(self, symbols: list[int]) -> list[int]:
+        """Apply merges to the ids of symbols, by rank, then from the left."""
+        rank_of, merged = self.ranks.get, self.merged
+        if len(symbols) <= 64:
+            ranks = [rank_of(pair, NEVER) for pair in zip(symbols, symbols[1:])]
+            while ranks and (rank := min(ranks)) < NEVER:
+                i = ranks.index(rank)
+                symbols[i : i + 2] = [merged[rank]]
+                del ranks[i]
+                if i:
+                    ranks[i - 1] = rank_of((symbols[i - 1], symbols[i]), NEVER)
+                if i < len(ranks):
+                    ranks[i] = rank_of((symbols[i], symbols[i + 1]), NEVER)
             return symbols
         after = [*range(1, len(symbols)), -1]
         before = [*range(-1, len(symbols) - 1)]
-        heap = [(ranks[p], i, p) for i, p in enumerate(zip(symbols, symbols[1:])) if p in ranks]
+        heap = [(self.ranks[p], i, p) for i, p in enumerate(zip(symbols, symbols[1:])) if p in self.ranks]
         heapq.heapify(heap)
         while heap:
-            _, i, (left, right) = heapq.heappop(heap)
+            rank, i, (left, right) = heapq.heappop(heap)
             j = after[i]
             if symbols[i] != left or j < 0 or symbols[j] != right:
                 continue
-            symbols[i], symbols[j] = left + right, ""
+            symbols[i], symbols[j] = merged[rank], -1
             after[i] = after[j]
             if after[j] >= 0:
                 before[after[j]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b >= 0 and (pair := (symbols[a], symbols[b])) in ranks:
-                    heapq.heappush(heap, (ranks[pair], a, pair))
-        return [s for s in symbols if s]
+                if a >= 0 and b >= 0 and (pair := (symbols[a], symbols[b])) in self.ranks:
+                    heapq.heappush(heap, (self.ranks[pair], a, pair))
+        return [s for s in symbols if s >= 0]
 
-    def tokens(self, word: str) -> Iterator[str]:
-        """The tokens of one word. Each is emitted once no later byte can change it."""
-        held: list[str] = []
+    def tokens(self, word: str) -> Iterator[int]:
+        """The token ids of one word. Each is emitted once no later byte can change it."""
+        held: list[int] = []
         for start in range(0, len(word), self.chunk):
             piece = word[start : start + self.chunk].encode("utf-8", "replace")
-            held += [self.of_byte[b] for b in piece]
+            held += [self.inner[b] for b in piece]
             if start + self.chunk >= len(word):
-                held[-1] += self.suffix
+                held[-1] = self.last[piece[-1]]
                 yield from self._merge(held)
                 return
             stable, at = len(held) - self.lookahead, 0
             for token in self._merge(list(held)):
-                if at + len(token) > stable:
+                if at + self.width[token] > stable:
                     break
-                at += len(token)
+                at += self.width[token]
                 yield token
             held = held[at:]
 
-    def _word(self, word: str) -> tuple[int, str, str]:
-        ids = [self.ids[t] for t in self.tokens(word)]
-        found = len(ids), " ".join(map(str, ids)), " ".join(self.symbols[i] for i in ids)
-        if len(word) < 64:
-            if len(self.cache) >= CACHED_WORDS:
-                self.cache.clear()
-            self.cache[word] = found
-        return found
-
-    def encoded_words(self, text: str) -> Iterator[tuple[int, str, str]]:
-        """For each word or special token: number of ids, the ids, and their symbols."""
-        cached = self.cache.get
-        for part in self.special_pattern.split(text) if "<|" in text else (text,):
-            if part in self.special:
-                yield 1, str(self.special[part]), part
-            elif part:
-                # Lower case is taken character by character, without Greek final sigma.
-                plain = regex.sub(r"\s+", " ", unicodedata.normalize("NFC", part)) if not part.isascii() else part
-                for word in self.word_pattern.findall(plain.replace("Σ", "σ").lower()):
-                    yield cached(word) or self._word(word)
+    def encoded_pieces(self, text: str) -> Iterator[list[str]]:
+        """The ids of each word or special token, as text, for one piece of ``text`` after
+        another. Pieces end at white space, which no token crosses."""
+        start = 0
+        while start < len(text):
+            end = SPACE.search(text, start + PIECE_CHARACTERS)
+            piece, start = text[start : end.start() if end else None], end.start() if end else len(text)
+            for part in self.special_pattern.split(piece) if "<|" in piece else (piece,):
+                if part in self.special:
+                    yield [str(self.special[part])]
+                elif part:
+                    # Lower case is taken character by character, without Greek final sigma.
+                    plain = part if part.isascii() else regex.sub(r"\s+", " ", unicodedata.normalize("NFC", part)).replace("Σ", "σ")
+                    yield list(map(self.ids_of_word.__getitem__, self.word_pattern.findall(plain.lower())))
 
     def encode(self, text: str) -> list[int]:
         """All token ids of ``text``."""
-        return [int(i) for _, ids, _ in self.encoded_words(text) for i in ids.split()]
+        return [int(i) for words in self.encoded_pieces(text) for ids in words for i in ids.split()]
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """Readable text of a stream of ids, piece by piece. Word ends become spaces;
@@ -182,24 +209,34 @@ def encode_documents(documents: DataFrame, definition: str, doc_id: str = "doc_i
     ``definition`` is the text of a tokenizer file. Returns per document row
     ``doc_id``, ``n_tokens``, ``ids`` (array<int>; left out without ``with_ids``),
     ``ids_sha256`` (of the decimal ids, joined by one space) and
-    ``decoded_sha256`` (of the decoded symbols, joined likewise). NULL counts as
-    an empty text, which has no tokens. Other columns are ignored.
+    ``decoded_sha256`` (of the symbols that the ids stand for, joined likewise, as the
+    library decodes where a tokenizer file names no decoder). NULL counts as an empty
+    text, which has no tokens. Other columns are ignored.
+
+    A text is encoded and hashed piece by piece, so it is never held as a list of words.
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_of(shared.value)
         for batch in slices(batches):
-            rows = []
+            counts, digests, pieces = [], [], []
             for value in batch.column("text").to_pylist():
-                words = list(tokenizer.encoded_words(value or ""))
-                counts, ids, symbols = zip(*words) if words else ((), (), ())
-                joined = " ".join(ids)
-                rows.append((sum(counts), joined, hashlib.sha256(joined.encode()).hexdigest(), hashlib.sha256(" ".join(symbols).encode()).hexdigest()))
-            n, ids, first, second = zip(*rows)
-            columns = {"id": batch.column("id"), "n_tokens": pa.array(n, pa.int64())}
+                n, ids_hash, text_hash = 0, hashlib.sha256(), hashlib.sha256()
+                for words in tokenizer.encoded_pieces(value or ""):
+                    if words:
+                        joined = " ".join(words)
+                        ids_hash.update((" " * (n > 0) + joined).encode())
+                        text_hash.update((" " * (n > 0) + " ".join(map(tokenizer.symbols_of_ids.__getitem__, words))).encode())
+                        n += joined.count(" ") + 1
+                        if with_ids:
+                            pieces.append(joined)
+                counts.append(n)
+                digests.append((ids_hash.hexdigest(), text_hash.hexdigest()))
+            columns = {"id": batch.column("id"), "n_tokens": pa.array(counts, pa.int64())}
             if with_ids:
-                columns["ids"] = pa.array([[int(i) for i in x.split()] for x in ids], pa.list_(pa.int32()))
+                columns["ids"] = lists(pa.array(np.fromstring(" ".join(pieces), np.int32, sep=" ")), np.array(counts))
+            first, second = zip(*digests)
             yield pa.RecordBatch.from_pydict(columns | {"ids_sha256": pa.array(first, pa.string()), "decoded_sha256": pa.array(second, pa.string())})
 
     docs = documents.selectExpr(f"`{doc_id}` AS id", f"CAST(`{text}` AS string) AS text")
