@@ -55,5 +55,14 @@ def test_phrases_equal_plain_counting(spark, rows, top, least):
     assert sorted(map(tuple, found.collect())) == want and len({r[0] for r in want}) >= 3
 
 
+def test_batches_without_any_phrase(spark, rows):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        table = spark.createDataFrame([("lonely", "en")] * 50 + rows, "text string, lang string").coalesce(1)
+        assert sorted(map(tuple, collocations(table, top=9, least=12).collect())) == plain([("lonely", "en")] * 50 + rows, 9, 12)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_no_texts(spark):
     assert collocations(spark.createDataFrame([(None, None)], "text string, lang string")).count() == 0

@@ -88,9 +88,10 @@ def _scan(documents: DataFrame, schema: str, rows: Callable[[_Runs], Iterator[li
             runs = _runs(batch)
             if len(runs.keys):
                 for columns in rows(runs):
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, typed.types)], schema=typed)
 
-    names = [part.split()[0] for part in schema.split(",")]
+    kinds = {"string": pa.string(), "long": pa.int64()}
+    typed = pa.schema([(name, kinds[kind]) for name, kind in (part.split() for part in schema.split(","))])
     return documents.mapInArrow(scan, schema)
 
 
@@ -191,7 +192,7 @@ def _frequencies(documents: DataFrame, parts: DataFrame) -> DataFrame:
             at = np.flatnonzero((keys != 0) & maybe_in(table.value, keys))
             _, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
             one = at[first]
-            yield [np.array([runs.languages[i] for i in runs.language[one]], object), np.array([runs.phrase(i, size) for i in one], object), counts]
+            yield [[runs.languages[i] for i in runs.language[one]], [runs.phrase(i, size) for i in one], counts]
 
     found = _scan(documents, "lang string, phrase string, f long", rows)
     return found.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).join(parts, ["lang", "phrase"], "left_semi")
