@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.lines import current_lines
 from tillroll import refresh
-from tillroll.plans import approx, baskets as ba, customers as cu, mart, models, orders as od, products as pr, quality as qa, stores as st
+from tillroll.plans import approx, baskets as ba, behaviour as be, customers as cu, mart, models, orders as od, products as pr, quality as qa, rollup as ru, stores as st
 from tillroll.sources import ingest as ig
 from tillroll.sources.checkpoints import materialize
 from tillroll.sources.tables import load_tables, read_table
@@ -300,6 +300,30 @@ def category_share_by_country(spark: SparkSession, root: str) -> DataFrame:
     return cu.category_share_by_country(_lines(spark, root), t.products, t.customers)
 
 
+def repeat_purchase_survival(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return be.repeat_purchase_survival(_lines(spark, root), t.products, t.customers)
+
+
+def customer_purchase_spells(spark: SparkSession, root: str, months: int = cu.RETENTION_MONTHS) -> DataFrame:
+    return be.customer_purchase_spells(_lines(spark, root), _t(spark, root).products, months)
+
+
+def category_purchase_sequences(spark: SparkSession, root: str, min_pct: float = 20) -> DataFrame:
+    t = _t(spark, root)
+    return be.category_purchase_sequences(_lines(spark, root), t.products, t.customers, min_pct)
+
+
+# Totals over time and place.
+def sales_rollup(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ru.sales_rollup(_lines(spark, root), t.products, t.customers)
+
+
+def daily_sales_anomalies(spark: SparkSession, root: str, threshold: float = 3.5) -> DataFrame:
+    return ru.daily_sales_anomalies(_lines(spark, root), threshold)
+
+
 # Data quality.
 def order_lines_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)

@@ -195,7 +195,7 @@ def cohort_retention_by_month(lines: DataFrame, customers: DataFrame, months: in
     ).withColumn("retention_pct", pct("retained_count", "customer_count"))
 
 
-def _order_sums(lines: DataFrame, products: DataFrame) -> DataFrame:
+def order_sums(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines summed per order, written once; those without an order number form one row."""
     return materialize(
         priced_terms(lines, products).groupBy("order_number").agg(
@@ -211,7 +211,7 @@ def _order_sums(lines: DataFrame, products: DataFrame) -> DataFrame:
 def customer_order_history(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per buying customer key: order count, first, second and last order
     dates, units and priced revenue. Lines are summed per order first."""
-    return _history(_order_sums(lines, products))
+    return _history(order_sums(lines, products))
 
 
 def _history(order_sums: DataFrame) -> DataFrame:
@@ -255,7 +255,7 @@ def dormant_customers(
 ) -> DataFrame:
     """Known buyers whose last order is more than ``days`` days before
     ``as_of`` (default: the latest order date)."""
-    orders = _order_sums(lines, products)
+    orders = order_sums(lines, products)
     as_of = orders.agg(F.max("latest_date")).scalar() if as_of is None else as_of
     history = _history(orders)
     joined = history.join(customers.select("customer_key", "country", "gender"), "customer_key")
@@ -277,7 +277,7 @@ def customer_rfm_scores(lines: DataFrame, products: DataFrame, customers: DataFr
     it independently by ``row_positions``, so no task sorts all buyers."""
     spark = lines.sparkSession
     ensure_checkpoint_dir(spark)
-    orders = _order_sums(lines, products)
+    orders = order_sums(lines, products)
     as_of = orders.agg(F.max("latest_date")).scalar()
     history = _history(orders).join(
         customers.select("customer_key"), "customer_key", "left_semi"

@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.lines import current_lines
-from tillroll.plans import approx, baskets as ba, customers as cu, models, orders as od, products as pr, quality as qa, stores as st
+from tillroll.plans import approx, baskets as ba, behaviour as be, customers as cu, models, orders as od, products as pr, quality as qa, rollup as ru, stores as st
 from tillroll.sources import ingest as ig
 from tillroll.sources.checkpoints import materialize
 from tillroll.sources.tables import Tables, load_tables
@@ -90,6 +90,11 @@ def report_builders(t: Tables, lines: DataFrame) -> dict[str, Callable[[], DataF
         "top_customers_per_country": lambda: cu.top_customers_per_country(lines, c),
         "revenue_by_age_group_gender": lambda: cu.revenue_by_age_group_gender(lines, p, c),
         "category_share_by_country": lambda: cu.category_share_by_country(lines, p, c),
+        "repeat_purchase_survival": lambda: be.repeat_purchase_survival(lines, p, c),
+        "customer_purchase_spells": lambda: be.customer_purchase_spells(lines, p),
+        "category_purchase_sequences": lambda: be.category_purchase_sequences(lines, p, c),
+        "sales_rollup": lambda: ru.sales_rollup(lines, p, c),
+        "daily_sales_anomalies": lambda: ru.daily_sales_anomalies(lines),
         "order_lines_integrity_report": lambda: qa.order_lines_integrity_report(lines, p, c, s, r),
         "duplicate_order_lines_report": lambda: qa.duplicate_order_lines_report(t.order_lines),
         "rate_coverage_gaps": lambda: qa.rate_coverage_gaps(r),
