@@ -13,6 +13,8 @@ the same choices as the lost one.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,35 +25,61 @@ from tillroll.sources.checkpoints import materialize
 
 PARTITION_ROWS = 16_384
 MAX_PARTITIONS = 1 << 16
-# numpy draws hypergeometric numbers from fewer than 1e9 items.
-DRAW_ROWS = 500_000_000
+
+
+def _log_factorial_ratio(a: int, b: int) -> float:
+    """ln(a! / b!), also where both are far beyond the precision of their own logarithms."""
+    if min(a, b) < 30:
+        return math.lgamma(a + 1) - math.lgamma(b + 1)
+    return (a + 0.5) * math.log1p((a - b) / b) + (a - b) * (math.log(b) - 1) + (1 / a - 1 / b) / 12 - (a**-3 - b**-3) / 360
+
+
+def hypergeometric(random: np.random.Generator, good: int, bad: int, draws: int) -> int:
+    """How many of ``draws`` items taken without return are good, for any number of items.
+
+    By rejection from a ratio of uniforms around the mean; a value is accepted with its
+    probability relative to the likeliest one."""
+    least, most = max(0, draws - bad), min(good, draws)
+    if least == most:
+        return least
+    total = good + bad
+    mean = draws * (good / total)
+    variance = mean * (bad / total) * ((total - draws) / (total - 1))
+    mode = min(max((draws + 1) * (good + 1) // (total + 2), least), most)
+    width = 2 * math.sqrt(2 / math.e) * math.sqrt(variance + 0.5) + 3 - 2 * math.sqrt(3 / math.e)
+    while True:
+        u, v = 1 - random.random(), random.random()
+        x = math.floor(mean + 0.5 + width * (v - 0.5) / u)
+        if least <= x <= most:
+            log = _log_factorial_ratio(mode, x) + _log_factorial_ratio(good - mode, good - x)
+            log += _log_factorial_ratio(draws - mode, draws - x) + _log_factorial_ratio(bad - draws + mode, bad - draws + x)
+            if 2 * math.log(u) <= log:
+                return x
 
 
 def communication_matrix(sizes: np.ndarray, shards: int, seed: int) -> np.ndarray:
     """Rows that each partition sends to each shard. Row sums are ``sizes``; column
-    sums differ by at most one. Above ``DRAW_ROWS`` rows, partitions are drawn in
-    groups, each of which fills the shards evenly."""
+    sums differ by at most one."""
     random = np.random.default_rng(seed)
+    total = int(sizes.sum())
+    free = [(total + shards - 1 - place) // shards for place in range(shards)]
     matrix = np.zeros((len(sizes), shards), np.int64)
-    group = np.cumsum(sizes) // DRAW_ROWS
-    dealt = 0
-    for g in np.unique(group):
-        rows = np.flatnonzero(group == g)
-        total = int(sizes[rows].sum())
-        places = np.arange(shards)
-        free = (dealt + total + shards - 1 - places) // shards - (dealt + shards - 1 - places) // shards
-        for row in rows:
-            matrix[row] = random.multivariate_hypergeometric(free, sizes[row], method="marginals")
-            free = free - matrix[row]
-        dealt += total
+    for row, size in enumerate(sizes.tolist()):
+        left, places = size, sum(free)
+        for shard in range(shards):
+            places -= free[shard]
+            matrix[row, shard] = taken = hypergeometric(random, free[shard], places, left)
+            left -= taken
+            free[shard] -= taken
     return matrix
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (its place there, from 0).
 
-    Every assignment of rows to places is equally likely. Shard sizes differ by
-    at most one row; slots have no gaps. Equal rows take separate places. NULLs
+    Every assignment of different rows to places is equally likely. Shard sizes differ
+    by at most one row; slots have no gaps. Equal rows take separate places, which
+    often lie side by side: they hash alike, and so share a partition. NULLs
     are hashed like values. An empty table stays empty; a column that is already
     named ``shard`` or ``slot`` is replaced.
     """

@@ -38,6 +38,7 @@ from tillroll.sources.checkpoints import checkpoint_root, materialize
 FILE_BYTES = 256 << 20
 BLOCK_LINES = 3000
 MAX_BLOCKS = 1 << 16
+READ_BYTES = 16 << 20
 RESPONSE_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 
 
@@ -218,6 +219,8 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
             rows, held = [], 0
             for path, offset, length in zip(*(batch.column(c).to_pylist() for c in ("file", "offset", "length"))):
                 if path != name:
+                    if file:
+                        file.close()
                     name, file = path, files.open_input_file(f"{base}/{path}")
                 fields, payload, size = parse_record(file.read_at(length, offset))
                 kind = fields["WARC-Type"]
@@ -232,7 +235,10 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
-    ordered = captures.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # Captures are small, what they point to is not: tasks are dealt by the bytes to read.
+    captures = materialize(captures)
+    tasks = 1 + (captures.agg(F.sum("length")).first()[0] or 0) // READ_BYTES
+    ordered = captures.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(
         read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
     )
