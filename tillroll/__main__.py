@@ -1,7 +1,7 @@
 """Command line.
 
     python -m tillroll <tables folder> <output folder>
-        Run the ingest jobs and every report over the five tables under the
+        Run the ingest jobs and every report over the six tables under the
         tables folder, writing each under the output folder.
 
     python -m tillroll report <name> <tables folder> <output folder>
