@@ -15,7 +15,7 @@ def test_refresh_covers_every_report():
     """Every job but those that keep tables is a report."""
     tree = ast.parse(Path(jobs.__file__).read_text())
     public = {f.name for f in tree.body if isinstance(f, ast.FunctionDef) and not f.name.startswith("_")}
-    reports = {n for n in public if not n.startswith(("ingest_", "build_", "merge_", "refresh_"))}
+    reports = {n for n in public if not n.startswith(("ingest_", "build_", "merge_", "close_", "refresh_"))}
     tables = SimpleNamespace(products=None, customers=None, stores=None, exchange_rates=None, order_lines=None, returns=None)
     assert set(report_builders(tables, None)) == reports
 

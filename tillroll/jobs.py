@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.lines import current_lines
 from tillroll import refresh
-from tillroll.plans import approx, baskets as ba, behaviour as be, customers as cu, mart, models, orders as od, products as pr, quality as qa, rollup as ru, stores as st
+from tillroll.plans import approx, baskets as ba, behaviour as be, closing, customers as cu, mart, models, orders as od, products as pr, quality as qa, refunds, rollup as ru, stores as st
 from tillroll.sources import ingest as ig
 from tillroll.sources.checkpoints import materialize
 from tillroll.sources.tables import load_tables, read_table
@@ -227,6 +227,10 @@ def store_net_sales(spark: SparkSession, root: str) -> DataFrame:
     return st.store_net_sales(_lines(spark, root), t.products, t.returns)
 
 
+def store_missed_sales(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    return st.store_missed_sales(_lines(spark, root), _t(spark, root).products, n)
+
+
 # Customers.
 def customers_in_state(spark: SparkSession, root: str, state: str = "California") -> DataFrame:
     return cu.customers_in_state(_t(spark, root).customers, state)
@@ -324,6 +328,11 @@ def daily_sales_anomalies(spark: SparkSession, root: str, threshold: float = 3.5
     return ru.daily_sales_anomalies(_lines(spark, root), threshold)
 
 
+def expected_returns(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    t = _t(spark, root)
+    return refunds.expected_returns(_lines(spark, root), t.products, t.returns, as_of)
+
+
 # Data quality.
 def order_lines_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
@@ -400,6 +409,13 @@ def build_sales_mart(spark: SparkSession, root: str) -> DataFrame:
     return mart.write_sales_mart(mart.sales_mart(_lines(spark, root), _t(spark, root)), table, f"{folder}/sales")
 
 
+def close_sales_months(spark: SparkSession, root: str, close_day: int = closing.CLOSE_DAY) -> DataFrame:
+    """Write the closed months and what changed them later to a fresh folder; return the months."""
+    folder = ig.new_run_folder(spark, "close_sales_months")
+    out = closing.close_sales_months(read_table(spark, root, "order_lines"), _t(spark, root).products, folder, close_day)
+    return spark.read.parquet(out.months)
+
+
 # Incremental merge.
 def merge_order_lines_increment(spark: SparkSession, root: str) -> DataFrame:
     """Merge the order line log into a current-lines table one arrival year at

@@ -11,7 +11,9 @@ stay once per distinct row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import normalize_code, parse_price
@@ -28,12 +30,19 @@ def current_lines(order_lines: DataFrame) -> DataFrame:
     each partition in version order is kept. Spark plans the ``row_number() = 1``
     filter as a group limit, which already runs before the shuffle.
     """
+    return latest_versions(order_lines)
+
+
+def line_identity(cols: Sequence[str]) -> list[Column]:
+    """What makes two rows of a log with columns ``cols`` versions of one order line."""
+    return [F.col("order_number"), F.col("line_item"), F.when(F.col("order_number").isNull(), F.struct(*cols))]
+
+
+def latest_versions(order_lines: DataFrame, *per: Column) -> DataFrame:
+    """The latest version of each order line, or of each line and value of ``per``."""
     cols = order_lines.columns
     rest = [c for c in cols if c not in ("order_number", "line_item", "loaded_at", "quantity")]
-    no_key = F.col("order_number").isNull()
-    w = Window.partitionBy(
-        F.col("order_number"), F.col("line_item"), F.when(no_key, F.struct(*cols))
-    ).orderBy(
+    w = Window.partitionBy(*line_identity(cols), *per).orderBy(
         F.col("loaded_at").desc_nulls_last(),
         F.col("quantity").desc_nulls_last(),
         *[F.col(c).desc_nulls_last() for c in rest],

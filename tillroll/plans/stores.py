@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.demographics import age_in_years
 from tillroll.functions.ratios import pct, ratio
 from tillroll.operators.lines import product_prices
-from tillroll.operators.ranking import rank_desc
+from tillroll.operators.ranking import rank_desc, row_positions
 from tillroll.operators.returns import with_returned_quantity
-from tillroll.operators.windows import previous_value, running_sum
+from tillroll.operators.windows import previous_value, running_sum, top_k_per_group
 from tillroll.plans.orders import priced_terms
 from tillroll.plans.products import store_product_sums
 from tillroll.sources.checkpoints import materialize
@@ -236,3 +236,48 @@ def store_net_sales(lines: DataFrame, products: DataFrame, returns: DataFrame) -
     )
     rate = F.when(F.col("sold_units") >= 1, pct("returned_units", "sold_units"))
     return sums.select("store_key", "sold_units", "returned_units", rate.alias("return_rate_pct"), "gross_revenue", "net_revenue")
+
+
+def store_missed_sales(lines: DataFrame, products: DataFrame, n: int = 20) -> DataFrame:
+    """Per store the ``n`` products that miss the most revenue against the rest of the
+    chain: what the store would sell if it had the product mix of all other stores,
+    less what it does sell, at the product's price.
+
+    Products that a store never sold compete too, without pairing stores with the whole
+    catalog. What such a product misses is its chain volume times its price, times a
+    factor of the store. So all stores agree on the order of these products, and among
+    the first n + m of them are at least n that a store with m products has not sold.
+    Places are compared exactly, ties go to the smaller product key."""
+    sums = lines.where("store_key IS NOT NULL").groupBy("store_key", "product_key").agg(F.sum("quantity").alias("volume"))
+    priced = sums.join(product_prices(products).where("unit_price_usd IS NOT NULL"), "product_key").where("volume IS NOT NULL")
+    pairs = materialize(priced)
+
+    chain = pairs.groupBy("product_key", "unit_price_usd").agg(F.sum("volume").alias("chain_volume"))
+    worth = F.col("chain_volume").cast("decimal(20,0)") * F.col("unit_price_usd")
+    chain = materialize(chain.withColumn("worth", worth))
+    places = row_positions(chain.where("worth > 0"), [], "worth", True, "product_key", "place").select("product_key", "place")
+
+    total = chain.agg(F.sum("chain_volume")).scalar()
+    stores = pairs.groupBy("store_key").agg(F.sum("volume").alias("store_volume"), F.count("*").alias("m"))
+    stores = materialize(stores.withColumn("rest", total - F.col("store_volume")).where("rest >= 1"))
+
+    first = stores.select("store_key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("m") + n - 1)).alias("place"))
+    unsold = first.join(places, "place").select("store_key", "product_key", F.lit(0).cast("long").alias("volume"))
+    mix = pairs.select("store_key", "product_key", "volume").unionByName(unsold)
+    mix = mix.groupBy("store_key", "product_key").agg(F.sum("volume").alias("volume"))
+    mix = mix.join(chain.drop("worth"), "product_key").join(stores.drop("m"), "store_key")
+
+    elsewhere = F.col("chain_volume") - F.col("volume")
+    expected = F.col("store_volume").cast("double") * elsewhere / F.col("rest")
+
+    def exact(units: F.Column) -> F.Column:
+        return units.cast("decimal(14,0)")
+
+    gap = exact(F.col("store_volume")) * exact(elsewhere) - exact(F.col("volume")) * exact(F.col("rest"))
+    mix = mix.select(
+        "store_key", "product_key", "volume", expected.alias("expected_volume"),
+        ((expected - F.col("volume")) * F.col("unit_price_usd").cast("double")).alias("missed_revenue"),
+        (gap * F.col("unit_price_usd")).alias("missed"),
+    )
+    top = top_k_per_group(mix.where("missed > 0"), ["store_key"], [F.desc("missed"), F.asc("product_key")], n, "place")
+    return top.drop("missed", "place")

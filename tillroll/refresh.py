@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.lines import current_lines
-from tillroll.plans import approx, baskets as ba, behaviour as be, customers as cu, models, orders as od, products as pr, quality as qa, rollup as ru, stores as st
+from tillroll.plans import approx, baskets as ba, behaviour as be, customers as cu, models, orders as od, products as pr, quality as qa, refunds, rollup as ru, stores as st
 from tillroll.sources import ingest as ig
 from tillroll.sources.checkpoints import materialize
 from tillroll.sources.tables import Tables, load_tables
@@ -61,6 +61,8 @@ def report_builders(t: Tables, lines: DataFrame) -> dict[str, Callable[[], DataF
         "products_bought_together": lambda: ba.products_bought_together(lines),
         "product_recommendations": lambda: ba.product_recommendations(lines, p, c),
         "store_net_sales": lambda: st.store_net_sales(lines, p, t.returns),
+        "store_missed_sales": lambda: st.store_missed_sales(lines, p),
+        "expected_returns": lambda: refunds.expected_returns(lines, p, t.returns),
         "top_stores_by_transactions": lambda: st.top_stores_by_transactions(lines),
         "store_sales_rank": lambda: st.store_sales_rank(lines, s),
         "store_size_sales_bands": lambda: st.store_size_sales_bands(lines, s),
