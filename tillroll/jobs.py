@@ -440,6 +440,11 @@ def repeat_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
     return models.repeat_purchase_propensity(_lines(spark, root), t.products, t.customers)
 
 
+def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return models.customer_value_forecast(_lines(spark, root), t.products, t.customers)
+
+
 def daily_volume_forecast(spark: SparkSession, root: str, horizon_days: int = 28) -> DataFrame:
     return models.daily_volume_forecast(_lines(spark, root), _t(spark, root).products, horizon_days)
 

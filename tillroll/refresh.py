@@ -107,6 +107,7 @@ def report_builders(t: Tables, lines: DataFrame) -> dict[str, Callable[[], DataF
         "approx_heavy_products": lambda: approx.approx_heavy_products(lines),
         "customer_kmeans_segments": lambda: models.customer_kmeans_segments(lines, p, c),
         "repeat_purchase_propensity": lambda: models.repeat_purchase_propensity(lines, p, c),
+        "customer_value_forecast": lambda: models.customer_value_forecast(lines, p, c),
         "daily_volume_forecast": lambda: models.daily_volume_forecast(lines, p),
     }
 
