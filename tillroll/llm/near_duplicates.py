@@ -24,7 +24,6 @@ linked, and a document's component is what its links reach.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import cache, partial
 
@@ -35,7 +34,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import NOT_SPACE, grams, lists, slices, text_bytes, words
 from tillroll.llm.components import connected_components
-from tillroll.llm.set_links import BLOCK, Collection, label, mixed_buckets, row_key, shingle_sets, smallest_ids
+from tillroll.llm.set_links import BLOCK, Collection, label, mixed_buckets, node_of, row_key, shingle_sets, smallest_ids
 from tillroll.sources.checkpoints import materialize
 
 SHINGLE = 5
@@ -105,7 +104,7 @@ def _sketches(documents: DataFrame) -> DataFrame:
                 [
                     batch.column("id"),
                     batch.column("row_key"),
-                    pa.array([hashlib.md5(s).digest() if len(s) else None for s in sets], pa.binary()),
+                    pa.array([node_of(s) for s in sets], pa.binary()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([signatures[k].tobytes() if k >= 0 else None for k in at], pa.binary()),
                     lists(pa.array(bands.ravel().view(np.int64)), np.where(full, BANDS, 0)),

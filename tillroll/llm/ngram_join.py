@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import NOT_SPACE, mix, slices, text_bytes, words
 from tillroll.llm.components import connected_components
 from tillroll.llm.membership import bit_table, maybe_in
-from tillroll.llm.set_links import Collection, label, mixed_buckets, row_key, shingle_sets, smallest_ids
+from tillroll.llm.set_links import Collection, label, mixed_buckets, node_of, row_key, shingle_sets, smallest_ids
 from tillroll.sources.checkpoints import materialize
 
 SHINGLE = 3
@@ -55,7 +55,7 @@ def _nodes(documents: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = _sets(batch)
-            nodes = pa.array([hashlib.md5(s).digest() if len(s) else None for s in sets], pa.binary())
+            nodes = pa.array([node_of(s) for s in sets], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row_key"), nodes, pa.array([len(s) for s in sets], pa.int64())], ["id", "row_key", "node", "n_shingles"])
 
     kind = documents.schema["id"].dataType.simpleString()
@@ -131,7 +131,7 @@ def _prefixes(documents: DataFrame, chosen: np.ndarray, steps: list[np.ndarray],
                 at += len(shingles)
                 first, size = shingles[order].view(np.int64), np.uint32(len(shingles)).tobytes()
                 parity = np.packbits(np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=PARITY_BITS) & 1)
-                out.append((hashlib.md5(shingles).digest(), len(shingles), hashlib.md5(first.tobytes() + size).digest(), first, size + parity.tobytes()))
+                out.append((node_of(shingles), len(shingles), hashlib.md5(first.tobytes() + size).digest(), first, size + parity.tobytes()))
             node, sizes, cluster, prefix, sketch = zip(*out)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(node, pa.binary()), pa.array(sizes, pa.int64()), pa.array(cluster, pa.binary()), pa.array(prefix, pa.list_(pa.int64())), pa.array(sketch, pa.binary())],

@@ -8,6 +8,7 @@ that no candidate pair is dropped, whatever the size of its bucket.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -42,6 +43,11 @@ def shingle_sets(found: Words, size: int) -> list[np.ndarray]:
     return out
 
 
+def node_of(shingles: bytes | np.ndarray) -> bytes | None:
+    """The digest that names a set of shingles; none for an empty one."""
+    return hashlib.md5(shingles).digest() if len(shingles) else None
+
+
 def reaches(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     """Whether two non-empty sorted sets have at least this Jaccard similarity."""
     if 100 * min(len(left), len(right)) < percent * max(len(left), len(right)):
@@ -67,24 +73,24 @@ class Collection(NamedTuple):
     percent: int
 
     def full_sets(self, nodes: DataFrame) -> DataFrame:
-        """node and shingles, the full set, of each of ``nodes``.
+        """node and shingles, the full set, of each of ``nodes``, perhaps with a few others.
 
         Sets are made again, from the texts of the nodes in question only: the document
-        row that ``known`` names for each of them passes the scan's bit table."""
-        chosen = materialize(nodes.join(self.known.select("node", "row_key"), "node"))
+        row that ``known`` names for each of them passes the scan's bit table. They are
+        shuffled once, by node, and joins by node take them as they then lie."""
+        chosen = materialize(nodes.join(self.known, "node").select("row_key"))
         table, size = self.documents.sparkSession.sparkContext.broadcast(bit_table(chosen, "row_key")), self.size
 
         def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                keys = batch.column("row_key").to_numpy()
-                some = np.flatnonzero(maybe_in(table.value, keys.view(np.uint64)))
+                some = np.flatnonzero(maybe_in(table.value, batch.column("row_key").to_numpy().view(np.uint64)))
                 if len(some):
                     data, offsets = text_bytes(batch.column("text").take(pa.array(some)))
                     sets = [s.tobytes() for s in shingle_sets(words(data, offsets, NOT_SPACE), size)]
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.array(sets, pa.binary())], ["row_key", "shingles"])
+                    yield pa.RecordBatch.from_arrays([pa.array([node_of(s) for s in sets], pa.binary()), pa.array(sets, pa.binary())], ["node", "shingles"])
 
-        found = self.documents.select("row_key", "text").mapInArrow(make, "row_key long, shingles binary")
-        return materialize(found.join(chosen, "row_key").select("node", "shingles").dropDuplicates(["node"]))
+        found = self.documents.select("row_key", "text").mapInArrow(make, "node binary, shingles binary")
+        return found.dropDuplicates(["node"])
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose full sets reach the threshold."""
