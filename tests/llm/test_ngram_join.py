@@ -44,6 +44,17 @@ def test_links_equal_all_pairs(spark, monkeypatch, block):
     assert got == reachable(rows) and len({r[2] for r in got}) > 40
 
 
+def test_sets_are_fetched_only_where_a_link_is_open(spark):
+    # Nodes 1 and 2 may be linked and meet in two buckets; 3 is unlike them, 4 is settled with 1.
+    sketch = {b"1": 10, b"2": 10, b"3": 99, b"4": 10}
+    nodes = {7: b"12", 8: b"123", 9: b"34", 10: b"14"}
+    rows = [(0, key, bytes([n]), b"1" if n == ord("4") else bytes([n]), sketch[bytes([n])].to_bytes(4, "little")) for key, held in nodes.items() for n in held]
+    members = spark.createDataFrame(rows, "band int, key long, node binary, component binary, sketch binary")
+    undecided = set_links._undecided(members, lambda table, band, i, others: table[others, 0] == table[i, 0])
+    assert sorted((r.key, bytes(r.node)) for r in undecided.collect()) == [(7, b"1"), (7, b"2"), (8, b"1"), (8, b"2")]
+    assert sorted((r.key, bytes(r.node)) for r in set_links._distinct_buckets(undecided).collect()) == [(7, b"1"), (7, b"2")]
+
+
 def test_prefix_covers_the_allowed_difference():
     for n in range(1, 300):
         assert ngram_join.prefix_size(n, 90) == n - -(-90 * n // 100) + 1

@@ -172,7 +172,7 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
     heads = nodes.groupBy("cluster").agg(F.min("node").alias("head"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
     met = heads.select("cluster", "head", "size", F.explode("prefix").alias("key"))
     order = F.struct(F.xxhash64("key", "cluster").alias("order"), "head", "size")
-    chosen = met.groupBy("key").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first <> last")
+    chosen = met.groupBy("key").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
     met = materialize(met.join(chosen.select("key", "first"), "key"))
     close = F.least("size", "first.size") * 100 >= F.greatest("size", "first.size") * similarity_percent
     between = met.where(close).select(F.col("head").alias("x"), F.col("first.head").alias("y"))

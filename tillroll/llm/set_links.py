@@ -109,10 +109,10 @@ class Collection(NamedTuple):
         """Links that tie together the components of each bucket.
 
         ``members`` are the rows (band, key, node, component, sketch) of buckets with
-        several components. Sketches first tell which nodes may have a link into another
-        component; the full sets of these are compared inside the task that holds them."""
-        sets = self.full_sets(_undecided(members, may_link))
-        return _links_in_blocks(members.join(sets, "node"), may_link, self.percent)
+        several components. Sketches first tell which nodes of a bucket may have a link into
+        another component; the full sets of these are compared inside the task that holds them."""
+        undecided = materialize(_distinct_buckets(materialize(_undecided(members, may_link))))
+        return _links_in_blocks(undecided, self.full_sets(undecided.select("node").distinct()), may_link, self.percent)
 
 
 def mixed_buckets(labelled: DataFrame) -> DataFrame:
@@ -126,26 +126,29 @@ def label(buckets: DataFrame, components: DataFrame) -> DataFrame:
     return buckets.join(components, "node", "left").select(*buckets.columns, F.coalesce("component", "node").alias("component"))
 
 
-def _deal(members: DataFrame, payload: str) -> DataFrame:
-    """``members`` dealt to blocks of about ``BLOCK`` nodes and ``BLOCK_BYTES`` of ``payload``
+def _deal(members: DataFrame, size: Column) -> DataFrame:
+    """``members`` dealt to blocks of about ``BLOCK`` nodes and ``BLOCK_BYTES`` bytes of ``size``
     within their bucket. A ``place`` is a pair of blocks, or one block by itself."""
-    count = F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length(payload)) / BLOCK_BYTES)
+    count = F.greatest(F.count("*") / BLOCK, F.sum(size) / BLOCK_BYTES)
     sizes = members.groupBy("band", "key").agg(F.ceil(count).alias("blocks"))
     return (
         members.join(sizes, ["band", "key"])
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("place", F.xxhash64("band", "key", F.least("own", "other"), F.greatest("own", "other")))
-        .repartition("place")
-        .sortWithinPartitions("place")
     )
 
 
+def _gather(dealt: DataFrame, *columns: str) -> DataFrame:
+    """The rows of each place, one after the other in one task."""
+    return dealt.select("place", "band", "own", "node", "component", "sketch", *columns).repartition("place").sortWithinPartitions("place")
+
+
 class _Place:
     """The rows of one place, and which of its pairs are to be compared."""
 
     def __init__(self, rows: list[tuple], may_link: MayLink) -> None:
-        _, bands, own, self.nodes, components, sketches, *self.sets = zip(*rows)
+        _, bands, own, self.nodes, components, sketches, *self.others = zip(*rows)
         self.band, self.own, self.may_link = bands[0], np.array(own), may_link
         self.one_block = self.own.min() == self.own.max()
         self.component = np.unique(np.array(components, "S32"), return_inverse=True)[1]
@@ -167,7 +170,7 @@ def _places(batches: Iterator[pa.RecordBatch], may_link: MayLink) -> Iterator[_P
 
 
 def _undecided(members: DataFrame, may_link: MayLink) -> DataFrame:
-    """The nodes that have a possible link, by sketches, into another component of a bucket."""
+    """The ``members`` that have a possible link, by sketches, into another component of their bucket."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place in _places(batches, may_link):
@@ -177,21 +180,32 @@ def _undecided(members: DataFrame, may_link: MayLink) -> DataFrame:
                 found[partners] = True
                 found[i] |= len(partners) > 0
             if found.any():
-                yield pa.RecordBatch.from_arrays([pa.array(place.nodes, pa.binary()).filter(pa.array(found))], ["node"])
+                columns = [pa.array([place.band] * len(found), pa.int32()), pa.array(place.others[0], pa.int64()), pa.array(place.nodes, pa.binary())]
+                yield pa.RecordBatch.from_arrays([c.filter(pa.array(found)) for c in columns], ["band", "key", "node"])
+
+    dealt = _gather(_deal(members, F.octet_length("sketch")), "key")
+    found = dealt.mapInArrow(compare, "band int, key long, node binary").distinct()
+    return members.join(found, ["band", "key", "node"], "left_semi")
+
 
-    dealt = _deal(members, "sketch").select("place", "band", "own", "node", "component", "sketch")
-    return dealt.mapInArrow(compare, "node binary").distinct()
+def _distinct_buckets(members: DataFrame) -> DataFrame:
+    """One of all buckets of a band that hold the same nodes, as near copies meet again and again."""
+    content = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"content_{seed}") for seed in range(2)]
+    buckets = members.groupBy("band", "key").agg(F.count("*").alias("n"), *content)
+    kept = buckets.groupBy("band", "n", "content_0", "content_1").agg(F.min("key").alias("key"))
+    return members.join(kept.select("band", "key"), ["band", "key"], "left_semi")
 
 
-def _links_in_blocks(members: DataFrame, may_link: MayLink, percent: int) -> DataFrame:
+def _links_in_blocks(members: DataFrame, sets: DataFrame, may_link: MayLink, percent: int) -> DataFrame:
     """Links (a, b) between the components of each bucket.
 
-    ``members`` carry their full ``shingles``. A task compares the pairs of its
-    place and returns links alone, leaving out pairs that its earlier links connect."""
+    ``members`` are dealt by name and size; their full ``sets`` are then sent to the places
+    that compare them, and nowhere else. A task compares the pairs of its place and returns
+    links alone, leaving out pairs that its earlier links connect."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place in _places(batches, may_link):
-            sets, found = [np.frombuffer(s, np.uint64) for s in place.sets[0]], []
+            sets, found = [np.frombuffer(s, np.uint64) for s in place.others[0]], []
             for i in range(len(sets) - 1):
                 for j in place.partners(i):
                     if place.component[i] != place.component[j] and reaches(sets[i], sets[j], percent):
@@ -200,8 +214,8 @@ def _links_in_blocks(members: DataFrame, may_link: MayLink, percent: int) -> Dat
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*found)], ["a", "b"])
 
-    dealt = _deal(members, "shingles").select("place", "band", "own", "node", "component", "sketch", "shingles")
-    return dealt.mapInArrow(compare, "a binary, b binary")
+    sized = members.join(sets.select("node", F.octet_length("shingles").alias("bytes")), "node")
+    return _gather(_deal(sized, F.col("bytes")).join(sets, "node"), "shingles").mapInArrow(compare, "a binary, b binary")
 
 
 def smallest_ids(rows: DataFrame, components: DataFrame) -> DataFrame:
