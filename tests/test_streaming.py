@@ -133,6 +133,15 @@ def test_daily_volume_follows_a_line_to_another_month(spark, scratch, monkeypatc
     assert _set(read_daily_volume(spark, paths[4])) == [(D(2020, 2, 1), 1, 4), (D(2020, 2, 4), 1, 5)]
 
 
+def test_files_do_not_multiply_with_tasks(spark, scratch):
+    from tillroll.streaming import upsert as up
+
+    rows = spark.range(0, 400, 1, 8).withColumn("part", F.col("id") % 5)
+    up.commit_partitions(rows, f"{scratch}/table", "part")
+    written = spark.read.parquet(f"{scratch}/table")
+    assert written.count() == 400 and len(written.inputFiles()) == 5
+
+
 def test_pending_commit_is_reapplied_after_a_crash(spark, scratch):
     from tillroll.streaming import upsert as up
 

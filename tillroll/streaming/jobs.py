@@ -24,6 +24,7 @@ from tillroll.streaming.upsert import (
     order_block,
     read_target,
     recover_pending_commit,
+    touched_blocks,
     upsert_latest,
 )
 
@@ -166,6 +167,7 @@ def _touched_months(on_time: DataFrame, lines_target: str, block_size: int, reco
     stored = read_target(spark, lines_target)
     if stored is not None:
         keys = ["order_block", "order_number", "line_item"]
+        stored = stored.where(F.col("order_block").isin(touched_blocks(on_time, block_size)))
         incoming = on_time.withColumn("order_block", order_block(block_size)).select(*keys)
         found = found.unionByName(join_null_safe(stored, incoming, keys, "left_semi").select(month))
     months = {r[0] for r in found.distinct().collect()} - {None}
@@ -269,7 +271,7 @@ def stream_hourly_arrivals(
             .withColumn("batch_id", F.lit(batch_id))
         )
         commit_partitions(part, partials, "arrival_month", "batch_id")
-        months = [r[0] for r in part.select("arrival_month").distinct().collect()]
+        months = [r[0] for r in batch.select(F.trunc(F.to_date(arrival_hour()), "month")).distinct().collect()]
         if not months:
             return
         hourly = (

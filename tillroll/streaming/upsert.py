@@ -20,6 +20,8 @@ table that the next run repairs; re-applying a finished commit changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +73,11 @@ def _stage(df: DataFrame, path: str) -> str:
     return slot
 
 
+def touched_blocks(batch: DataFrame, block_size: int) -> list[int]:
+    """The blocks of the order numbers in ``batch``."""
+    return sorted(r[0] for r in batch.select(order_block(block_size)).distinct().collect() if r[0] is not None)
+
+
 def _overwrite_partitions(spark: SparkSession, staged: str, path: str, partition_cols: str) -> None:
     (
         spark.read.parquet(staged)
@@ -104,14 +111,17 @@ def recover_pending_commit(spark: SparkSession, path: str) -> bool:
     return bool(pending)
 
 
-def commit_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
+def commit_partitions(df: DataFrame, path: str, *partition_cols: str, sort_by: Sequence[str] = ()) -> None:
     """Replace the partitions of ``path`` that ``df`` holds (by
     ``partition_cols``), recoverably: ``df`` is staged, the overwrite is
-    recorded as pending, done, then marked committed."""
+    recorded as pending, done, then marked committed.
+
+    Rows of a partition are staged together, so that files do not multiply with
+    tasks: large partitions are split over several tasks, small ones share one."""
     spark = df.sparkSession
     recover_pending_commit(spark, path)
     cols = ",".join(partition_cols)
-    staged = _stage(df, path)
+    staged = _stage(df.hint("rebalance", *map(F.col, partition_cols)).sortWithinPartitions(*partition_cols, *sort_by), path)
     _record_commit(spark, path, staged, cols, "pending")
     _overwrite_partitions(spark, staged, path, cols)
     _record_commit(spark, path, staged, cols, "committed")
@@ -124,19 +134,13 @@ def upsert_latest(batch: DataFrame, path: str, block_size: int = DEFAULT_BLOCK_S
     ensure_checkpoint_dir(spark)
     recover_pending_commit(spark, path)
     cols = ORDER_LINES.fieldNames()
-    incoming = current_lines(batch.select(*cols)).withColumn("order_block", order_block(block_size))
-    incoming_path = f"{path}/_staging/incoming"
-    incoming.write.mode("overwrite").parquet(incoming_path)
-    incoming = spark.read.parquet(incoming_path)
-    blocks = sorted(r[0] for r in incoming.select("order_block").distinct().collect())
+    blocks = touched_blocks(batch, block_size)
     if not blocks:
         return []
     existing = read_target(spark, path)
-    merged = incoming
+    merged = batch.select(*cols)
     if existing is not None:
-        merged = existing.where(F.col("order_block").isin(blocks)).unionByName(incoming)
-    merged = current_lines(merged.drop("order_block")).withColumn("order_block", order_block(block_size))
-    # Large blocks are split over several tasks, small ones share a task.
-    merged = merged.hint("rebalance", F.col("order_block")).sortWithinPartitions("order_number", "line_item")
-    commit_partitions(merged, path, "order_block")
+        merged = existing.where(F.col("order_block").isin(blocks)).select(*cols).unionByName(merged)
+    merged = current_lines(merged).withColumn("order_block", order_block(block_size))
+    commit_partitions(merged, path, "order_block", sort_by=["order_number", "line_item"])
     return blocks
