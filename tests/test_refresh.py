@@ -2,13 +2,16 @@
 reference SQL equals it."""
 
 import ast
+import os
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 from tests.compare import diff_rows, duckdb_rows
 from tillroll import jobs
 from tillroll.plans.reference_sql import reference_sql_for
 from tillroll.refresh import refresh_reports, report_builders
+from tillroll.sources.checkpoints import intermediates, materialize
 
 
 def test_refresh_covers_every_report():
@@ -20,6 +23,19 @@ def test_refresh_covers_every_report():
     assert set(report_builders(tables, None)) == reports
 
 
+def test_intermediate_tables_last_until_their_scope_ends(spark):
+    kept = materialize(spark.range(3))
+    with intermediates(spark):
+        shared = materialize(spark.range(5))
+        with intermediates(spark):
+            inner = materialize(shared)
+            assert inner.count() == 5
+        assert not os.path.exists(urlparse(inner.inputFiles()[0]).path)
+        assert shared.count() == 5
+    assert not os.path.exists(urlparse(shared.inputFiles()[0]).path)
+    assert kept.count() == 3
+
+
 def test_refresh_writes_every_report(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     summary = {r.report: (r.path, r.row_count) for r in refresh_reports(spark, root, f"{scratch}/out").collect()}
