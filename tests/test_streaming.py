@@ -142,6 +142,26 @@ def test_files_do_not_multiply_with_tasks(spark, scratch):
     assert written.count() == 400 and len(written.inputFiles()) == 5
 
 
+def test_upsert_shuffles_once_and_lists_touched_blocks(spark, scratch, monkeypatch):
+    from tillroll.streaming import upsert as up
+
+    keyed = spark.createDataFrame(_rows(), ORDER_LINES).where(F.col("order_number").isNotNull())
+    target = f"{scratch}/target"
+    upsert_latest(keyed, target, block_size=8)
+    assert {r[0] for r in read_target(spark, target, [1, 3, 99]).select("order_block").distinct().collect()} == {1, 3}
+    assert read_target(spark, target, [99]) is None
+
+    plans, stage = [], up._stage
+
+    def noted(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, path)
+
+    monkeypatch.setattr(up, "_stage", noted)
+    assert upsert_latest(keyed.where("order_number < 8"), target, block_size=8) == [0]
+    assert [plan.count("Exchange ") for plan in plans] == [1]
+
+
 def test_pending_commit_is_reapplied_after_a_crash(spark, scratch):
     from tillroll.streaming import upsert as up
 

@@ -116,7 +116,7 @@ def stream_order_totals(
         blocks = upsert_latest(batch.where(F.col("order_number").isNotNull()), lines_target, block_size)
         if not blocks:
             return
-        lines = read_target(spark, lines_target).where(F.col("order_block").isin(blocks))
+        lines = read_target(spark, lines_target, blocks)
         totals = order_summary(lines.drop("order_block"), products).withColumn(
             "order_block", order_block(block_size)
         )
@@ -164,10 +164,10 @@ def _touched_months(on_time: DataFrame, lines_target: str, block_size: int, reco
     recover_pending_commit(spark, lines_target)
     month = F.trunc("order_date", "month").alias("order_month")
     found = on_time.select(month)
-    stored = read_target(spark, lines_target)
+    blocks = touched_blocks(on_time, block_size)
+    stored = read_target(spark, lines_target, blocks) if blocks else None
     if stored is not None:
         keys = ["order_block", "order_number", "line_item"]
-        stored = stored.where(F.col("order_block").isin(touched_blocks(on_time, block_size)))
         incoming = on_time.withColumn("order_block", order_block(block_size)).select(*keys)
         found = found.unionByName(join_null_safe(stored, incoming, keys, "left_semi").select(month))
     months = {r[0] for r in found.distinct().collect()} - {None}

@@ -40,11 +40,12 @@ def order_block(block_size: int) -> F.Column:
     return F.floor(F.col("order_number") / F.lit(block_size)).cast("long")
 
 
-def read_target(spark: SparkSession, path: str) -> DataFrame | None:
+def read_target(spark: SparkSession, path: str, blocks: Sequence[int] | None = None) -> DataFrame | None:
     """The current-lines table at ``path`` in its declared columns, or None
-    if nothing was written yet."""
+    if nothing was written yet. Of ``blocks``, if given, only their folders are listed."""
+    folders = path if blocks is None else f"{path}/order_block={{{','.join(map(str, blocks))}}}"
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.option("basePath", path).parquet(folders)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without data files
             raise
@@ -111,17 +112,21 @@ def recover_pending_commit(spark: SparkSession, path: str) -> bool:
     return bool(pending)
 
 
-def commit_partitions(df: DataFrame, path: str, *partition_cols: str, sort_by: Sequence[str] = ()) -> None:
+def commit_partitions(
+    df: DataFrame, path: str, *partition_cols: str, sort_by: Sequence[str] = (), together: bool = False
+) -> None:
     """Replace the partitions of ``path`` that ``df`` holds (by
     ``partition_cols``), recoverably: ``df`` is staged, the overwrite is
     recorded as pending, done, then marked committed.
 
     Rows of a partition are staged together, so that files do not multiply with
-    tasks: large partitions are split over several tasks, small ones share one."""
+    tasks: large partitions are split over several tasks, small ones share one.
+    ``together`` says that they already are, which saves a shuffle."""
     spark = df.sparkSession
     recover_pending_commit(spark, path)
     cols = ",".join(partition_cols)
-    staged = _stage(df.hint("rebalance", *map(F.col, partition_cols)).sortWithinPartitions(*partition_cols, *sort_by), path)
+    dealt = df if together else df.hint("rebalance", *map(F.col, partition_cols))
+    staged = _stage(dealt.sortWithinPartitions(*partition_cols, *sort_by), path)
     _record_commit(spark, path, staged, cols, "pending")
     _overwrite_partitions(spark, staged, path, cols)
     _record_commit(spark, path, staged, cols, "committed")
@@ -137,10 +142,12 @@ def upsert_latest(batch: DataFrame, path: str, block_size: int = DEFAULT_BLOCK_S
     blocks = touched_blocks(batch, block_size)
     if not blocks:
         return []
-    existing = read_target(spark, path)
+    existing = read_target(spark, path, blocks)
     merged = batch.select(*cols)
     if existing is not None:
-        merged = existing.where(F.col("order_block").isin(blocks)).select(*cols).unionByName(merged)
-    merged = current_lines(merged).withColumn("order_block", order_block(block_size))
-    commit_partitions(merged, path, "order_block", sort_by=["order_number", "line_item"])
+        merged = existing.select(*cols).unionByName(merged)
+    # Ranges of order numbers hold all versions of a line and whole blocks alike, so
+    # one shuffle serves both the merge and the write.
+    merged = current_lines(merged.repartitionByRange("order_number")).withColumn("order_block", order_block(block_size))
+    commit_partitions(merged, path, "order_block", sort_by=["order_number", "line_item"], together=True)
     return blocks
