@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import current_lines
-from tillroll.sources.tables import load_tables
+from tillroll.sources.tables import read_table
 
 # Legacy view name -> (our column -> legacy column name).
 LEGACY_COLUMNS = {
@@ -66,13 +66,12 @@ def _legacy(df: DataFrame, names: dict[str, str]) -> DataFrame:
 def register_legacy_views(spark: SparkSession, root: str) -> list[str]:
     """Register the five legacy views over the tables under ``root``; return
     their names. The views are lazy: each query plans from the Parquet files."""
-    t = load_tables(spark, root)
     frames = {
-        "Sales": current_lines(t.order_lines),
-        "Products": t.products,
-        "Customers": t.customers,
-        "Stores": t.stores,
-        "Exchange_Rates": t.exchange_rates,
+        "Sales": current_lines(read_table(spark, root, "order_lines")),
+        "Products": read_table(spark, root, "products"),
+        "Customers": read_table(spark, root, "customers"),
+        "Stores": read_table(spark, root, "stores"),
+        "Exchange_Rates": read_table(spark, root, "exchange_rates"),
     }
     for name, df in frames.items():
         _legacy(df, LEGACY_COLUMNS[name]).createOrReplaceTempView(name)
