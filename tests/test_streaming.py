@@ -179,3 +179,25 @@ def test_pending_commit_is_reapplied_after_a_crash(spark, scratch):
     assert up.recover_pending_commit(spark, target)
     assert _set(read_target(spark, target)) == _set(want)
     assert not up.recover_pending_commit(spark, target)
+
+
+def test_an_upsert_deals_stretches_of_orders_without_a_sample(spark, scratch, monkeypatch):
+    from tillroll.streaming import upsert as up
+
+    log = spark.createDataFrame(_rows(), ORDER_LINES).where(F.col("order_number").isNotNull())
+    plans, stage = [], up._stage
+    monkeypatch.setattr(up, "_stage", lambda df, path: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stage(df, path))
+    monkeypatch.setattr(up, "ORDERS_TOGETHER", 3, raising=False)
+    up.upsert_latest(log, f"{scratch}/target", block_size=8)
+    assert plans and "rangepartitioning" not in plans[0]
+    assert _set(read_target(spark, f"{scratch}/target").drop("order_block")) == _set(current_lines(log))
+
+
+def test_daily_volume_reads_only_touched_blocks(spark, scratch, monkeypatch):
+    from tillroll.streaming import jobs
+
+    asked, read = [], jobs.read_target
+    monkeypatch.setattr(jobs, "read_target", lambda spark, path, blocks=None: asked.append(blocks) or read(spark, path, blocks))
+    landing = _landing(spark, scratch, _rows(), 1)
+    stream_daily_volume(spark, landing, *(f"{scratch}/{name}" for name in ("l", "k", "late", "daily", "ckpt")), block_size=8)
+    assert asked and None not in asked

@@ -10,11 +10,12 @@ progress, so a stopped query resumes exactly where it committed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_null_safe
 from tillroll.plans.orders import order_summary
 from tillroll.sources.checkpoints import ensure_checkpoint_dir
 from tillroll.sources.schemas import ORDER_LINES
@@ -23,8 +24,6 @@ from tillroll.streaming.upsert import (
     commit_partitions,
     order_block,
     read_target,
-    recover_pending_commit,
-    touched_blocks,
     upsert_latest,
 )
 
@@ -125,58 +124,45 @@ def stream_order_totals(
     _run(_read_stream(spark, source, files_per_batch), handle, checkpoint)
 
 
-def _in_months(months: list) -> F.Column:
-    """order_date within any of ``months`` (first days), as date ranges that
-    reach the Parquet scan as pushed filters."""
-    cond = F.lit(False)
-    for m in months:
-        cond = cond | ((F.col("order_date") >= F.lit(m)) & (F.col("order_date") < F.add_months(F.lit(m), 1)))
-    return cond
-
-
-def _on_time_lines(spark: SparkSession, lines_target: str, keyless: str, months: list) -> DataFrame:
-    """Current on-time lines of ``months``: keyed lines from the upserted table
-    (row groups skipped by their order_date statistics) and keyless rows from
-    their month partitions, once per distinct row."""
-    parts = []
-    keyed = read_target(spark, lines_target)
-    if keyed is not None:
-        parts.append(keyed.where(_in_months(months)).drop("order_block"))
-    loose = _read_optional(spark, keyless)
-    if loose is not None:
-        loose = loose.where(F.col("order_month").isin(months))
-        parts.append(loose.select(*ORDER_LINES.fieldNames()).distinct())
-    if not parts:
-        return spark.createDataFrame([], ORDER_LINES)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _touched_months(on_time: DataFrame, lines_target: str, block_size: int, record: str) -> list:
-    """First days of the months whose figures a batch may change: those of its
-    rows and those of the stored versions that its rows may replace.
-
-    Once the batch is merged, the replaced versions are gone. So the months are
-    kept at ``record`` before that, and a replay of the batch finds them there."""
-    spark = on_time.sparkSession
-    recover_pending_commit(spark, lines_target)
+def _day_sums(lines: DataFrame, *groups: str) -> DataFrame:
+    """Lines and units per day, and per value of ``groups``."""
+    return lines.groupBy(*groups, "order_date").agg(F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("units"))
+
+
+def _on_time_lines(spark: SparkSession, lines_target: str, blocks: list[int]) -> DataFrame:
+    """The current on-time lines of ``blocks``."""
+    return read_target(spark, lines_target, blocks)
+
+
+def _daily_volume(sums: DataFrame | None, loose: DataFrame | None, batch_id: int) -> DataFrame | None:
+    """Figures of every day in the months that batch ``batch_id`` touched.
+
+    ``sums`` holds day sums per block, as of each batch that rewrote the block: the last
+    ones count, and the earlier ones tell which days the block has lost. ``loose`` holds
+    the rows without an order number, which count once per distinct row."""
     month = F.trunc("order_date", "month").alias("order_month")
-    found = on_time.select(month)
-    blocks = touched_blocks(on_time, block_size)
-    stored = read_target(spark, lines_target, blocks) if blocks else None
-    if stored is not None:
-        keys = ["order_block", "order_number", "line_item"]
-        incoming = on_time.withColumn("order_block", order_block(block_size)).select(*keys)
-        found = found.unionByName(join_null_safe(stored, incoming, keys, "left_semi").select(month))
-    months = {r[0] for r in found.distinct().collect()} - {None}
-    recorded = _read_optional(spark, record)
-    before = {r[0] for r in recorded.collect()} if recorded is not None else set()
-    if months - before:
-        rows = [(m,) for m in sorted(months | before)]
-        spark.createDataFrame(rows, "order_month date").coalesce(1).write.mode("overwrite").parquet(record)
-    return sorted(months | before)
+    new = F.col("batch_id") == batch_id
+    days, touched = [], []
+    if sums is not None:
+        last = sums.groupBy("order_block").agg(F.max("batch_id").alias("last_batch"))
+        sums = sums.join(last, "order_block")
+        touched.append(sums.where(F.col("last_batch") == batch_id).select(month))
+        days.append(sums.where("batch_id = last_batch").select(month, "order_date", "line_count", "units"))
+    if loose is not None:
+        touched.append(loose.where(new).select("order_month"))
+    if not touched:
+        return None
+    months = [r[0] for r in reduce(DataFrame.unionByName, touched).distinct().collect() if r[0] is not None]
+    if not months:
+        return None
+    if loose is not None:
+        rows = loose.where(F.col("order_month").isin(months)).select(*ORDER_LINES.fieldNames()).distinct()
+        days.append(_day_sums(rows).select(month, "order_date", "line_count", "units"))
+    daily = reduce(DataFrame.unionByName, days).groupBy("order_month", "order_date").agg(
+        F.sum("line_count").alias("line_count"), F.coalesce(F.sum("units"), F.lit(0)).alias("daily_volume")
+    )
+    touched = daily.sparkSession.createDataFrame([(m,) for m in months], "order_month date")
+    return touched.join(daily, "order_month", "left")
 
 
 def stream_daily_volume(
@@ -195,9 +181,10 @@ def stream_daily_volume(
     Late rows go to the ``late`` side output and are never counted. On-time
     rows are merged into their own current-lines table (rows without an order
     number are kept once per distinct row in ``keyless``, partitioned by order
-    month); after each batch the months it touched, those of replaced versions
-    included, are recomputed, reading only those months, and overwritten in
-    ``daily_target``. A month left without lines holds one row without a date."""
+    month). Each batch sums the blocks that it rewrote by day; from these sums,
+    not from the lines of other blocks, the months it touched are recomputed,
+    those of replaced versions included, and overwritten in ``daily_target``.
+    A month left without lines holds one row without a date."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("__late", is_late())
@@ -211,21 +198,13 @@ def stream_daily_volume(
             .partitionBy("order_month")
             .parquet(f"{keyless}/batch_id={batch_id}")
         )
-        months = _touched_months(on_time, lines_target, block_size, f"{daily_target}/_touched/batch_id={batch_id}")
-        upsert_latest(on_time.where(F.col("order_number").isNotNull()), lines_target, block_size)
-        if not months:
-            return
-        current = _on_time_lines(spark, lines_target, keyless, months)
-        daily = (
-            current.withColumn("order_month", F.trunc("order_date", "month"))
-            .groupBy("order_month", "order_date")
-            .agg(
-                F.count(F.lit(1)).alias("line_count"),
-                F.coalesce(F.sum("quantity"), F.lit(0)).alias("daily_volume"),
-            )
-        )
-        touched = batch.sparkSession.createDataFrame([(m,) for m in months], "order_month date")
-        commit_partitions(touched.join(daily, "order_month", "left"), daily_target, "order_month")
+        blocks = upsert_latest(on_time.where(F.col("order_number").isNotNull()), lines_target, block_size)
+        sums = f"{daily_target}/_block_sums"
+        if blocks:
+            _write_batch(_day_sums(_on_time_lines(spark, lines_target, blocks), "order_block"), sums, batch_id)
+        daily = _daily_volume(_read_optional(spark, sums), _read_optional(spark, keyless), batch_id)
+        if daily is not None:
+            commit_partitions(daily, daily_target, "order_month")
 
     _run(_read_stream(spark, source, files_per_batch), handle, checkpoint)
 

@@ -26,7 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.lines import current_lines
+from tillroll.operators.lines import latest_versions
 from tillroll.sources.checkpoints import ensure_checkpoint_dir
 from tillroll.sources.schemas import ORDER_LINES
 
@@ -34,6 +34,9 @@ from tillroll.sources.schemas import ORDER_LINES
 # a million orders make blocks of tens of megabytes.
 DEFAULT_BLOCK_SIZE = 1_000_000
 
+# Orders that are merged in one task at least: a larger block is dealt to several.
+ORDERS_TOGETHER = 100_000
+
 
 def order_block(block_size: int) -> F.Column:
     """The partition of a line: its order number divided by ``block_size``."""
@@ -146,8 +149,12 @@ def upsert_latest(batch: DataFrame, path: str, block_size: int = DEFAULT_BLOCK_S
     merged = batch.select(*cols)
     if existing is not None:
         merged = existing.select(*cols).unionByName(merged)
-    # Ranges of order numbers hold all versions of a line and whole blocks alike, so
-    # one shuffle serves both the merge and the write.
-    merged = current_lines(merged.repartitionByRange("order_number")).withColumn("order_block", order_block(block_size))
+    # A stretch of order numbers holds all versions of its lines and lies within a block
+    # (or is one), so one shuffle serves both the merge and the write. Dealt by hash, the
+    # stretches need no sample of the lines to be drawn first.
+    merged = merged.withColumn("order_block", order_block(block_size))
+    stretch = F.floor(F.pmod("order_number", F.lit(block_size)) / F.lit(ORDERS_TOGETHER))
+    merged = merged.withColumn("__stretch", stretch).repartition("order_block", "__stretch")
+    merged = latest_versions(merged, F.col("order_block"), F.col("__stretch")).drop("__stretch")
     commit_partitions(merged, path, "order_block", sort_by=["order_number", "line_item"], together=True)
     return blocks
