@@ -2,6 +2,7 @@
 whatever the batch boundaries, and reruns or restarts change nothing."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -201,3 +202,12 @@ def test_daily_volume_reads_only_touched_blocks(spark, scratch, monkeypatch):
     landing = _landing(spark, scratch, _rows(), 1)
     stream_daily_volume(spark, landing, *(f"{scratch}/{name}" for name in ("l", "k", "late", "daily", "ckpt")), block_size=8)
     assert asked and None not in asked
+
+
+def test_hourly_partial_rows_are_written_once(spark, scratch):
+    from tillroll.streaming.jobs import read_hourly_arrivals, stream_hourly_arrivals
+
+    rows = _rows()
+    stream_hourly_arrivals(spark, _landing(spark, scratch, rows, 2), f"{scratch}/partials", f"{scratch}/hourly", f"{scratch}/ckpt")
+    assert sum(r.row_count for r in read_hourly_arrivals(spark, f"{scratch}/hourly").collect()) == len(rows)
+    assert sorted(p.name for p in Path(scratch, "partials").iterdir()) == ["batch_id=0", "batch_id=1"]

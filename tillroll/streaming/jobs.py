@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.orders import order_summary
 from tillroll.sources.checkpoints import ensure_checkpoint_dir
+from tillroll.sources.ingest import write_table
 from tillroll.sources.schemas import ORDER_LINES
 from tillroll.streaming.upsert import (
     DEFAULT_BLOCK_SIZE,
@@ -235,7 +236,7 @@ def stream_hourly_arrivals(
     rows per hour, every raw row counted.
 
     Each batch writes its rows aggregated per (hour, order number) under its
-    arrival month and batch id; then the hours of the months it touched are
+    batch id and arrival month; then the hours of the months it touched are
     recomputed from those partial rows. Distinct orders stay exact across
     batch boundaries because the partial rows keep the order numbers."""
 
@@ -247,15 +248,16 @@ def stream_hourly_arrivals(
             .groupBy("window_start", "order_number")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_late()).alias("late"))
             .withColumn("arrival_month", F.trunc(F.to_date("window_start"), "month"))
-            .withColumn("batch_id", F.lit(batch_id))
         )
-        commit_partitions(part, partials, "arrival_month", "batch_id")
-        months = [r[0] for r in batch.select(F.trunc(F.to_date(arrival_hour()), "month")).distinct().collect()]
+        write_table(part, f"{partials}/batch_id={batch_id}", ["arrival_month"])
+        stored = _read_optional(spark, partials)
+        if stored is None:
+            return
+        months = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("arrival_month").distinct().collect()]
         if not months:
             return
         hourly = (
-            spark.read.parquet(partials)
-            .where(F.col("arrival_month").isin(months))
+            stored.where(F.col("arrival_month").isin(months))
             .groupBy("arrival_month", "window_start")
             .agg(
                 F.sum("rows").cast("long").alias("row_count"),
