@@ -83,3 +83,14 @@ def test_hot_line_key_resolves_to_one_row(spark):
     df = spark.createDataFrame(rows, ORDER_LINES).repartition(8)
     got = sorted((r.order_number, r.quantity) for r in current_lines(df).collect())
     assert got == [(1, 7), (2, 2)]
+
+
+def test_rollup_sums_lines_once_per_order_and_cell(spark, monkeypatch):
+    from tillroll.plans import rollup
+    from tillroll.sources.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS
+
+    plans = []
+    monkeypatch.setattr(rollup, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    rollup.sales_rollup(*(spark.createDataFrame([], schema) for schema in (ORDER_LINES, PRODUCTS, CUSTOMERS)))
+    # One aggregation, in its two halves: within tasks and across them.
+    assert plans[0].count("HashAggregate(") == 2
