@@ -80,3 +80,10 @@ def test_products_never_sold_by_a_store_compete(spark):
     # Store 1 has 10 of 20 units beside it in each of 6 to 9; 8 and 9 tie. Store 2 misses product 7 only.
     assert {(r.store_key, r.product_key, r.volume, r.expected_volume, r.missed_revenue) for r in found} == {
         (1, 8, 0, 2.5, 7.5), (1, 9, 0, 2.5, 7.5), (2, 7, 5, 20.0, 15.0)}
+
+
+def test_places_of_the_chain_are_not_made_in_one_task(spark):
+    products = _products(spark, (7, "A", "1"), (8, "A", "2"))
+    plan = store_missed_sales(_log(spark, LOG), products, 2)._jdf.queryExecution().executedPlan().toString()
+    # From the few rows of stores come only the places after each store's own products.
+    assert "explode(sequence(m#" in plan and "explode(sequence(0" not in plan

@@ -261,7 +261,12 @@ def store_missed_sales(lines: DataFrame, products: DataFrame, n: int = 20) -> Da
     stores = pairs.groupBy("store_key").agg(F.sum("volume").alias("store_volume"), F.count("*").alias("m"))
     stores = materialize(stores.withColumn("rest", total - F.col("store_volume")).where("rest >= 1"))
 
-    first = stores.select("store_key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("m") + n - 1)).alias("place"))
+    # The first m places are numbered off the store's own pairs, which lie in many tasks:
+    # the few rows of stores lie in one, which would hold the places of the whole chain.
+    by_product = Window.partitionBy("store_key").orderBy("product_key")
+    first = pairs.select("store_key", (F.row_number().over(by_product) - 1).cast("long").alias("place"))
+    more = F.explode(F.sequence("m", F.col("m") + n - 1)).alias("place")
+    first = first.unionByName(stores.select("store_key", more))
     unsold = first.join(places, "place").select("store_key", "product_key", F.lit(0).cast("long").alias("volume"))
     mix = pairs.select("store_key", "product_key", "volume").unionByName(unsold)
     mix = mix.groupBy("store_key", "product_key").agg(F.sum("volume").alias("volume"))
