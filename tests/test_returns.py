@@ -72,6 +72,14 @@ def test_orders_of_the_mart_need_no_shuffle(spark, scratch):
     assert "Exchange" not in plan
 
 
+def test_mart_describes_lines_after_their_last_shuffle(spark):
+    t = _tables(spark)
+    plan = sales_mart(t.order_lines, t)._jdf.queryExecution().executedPlan().toString()
+    # Products, stores and the two rate tables are joined above the one shuffle by order.
+    above, _ = plan.split("REPARTITION_BY_NUM")
+    assert above.count("BroadcastHashJoin [") == 4
+
+
 def test_net_sales_share_the_valid_returns(spark):
     t = _tables(spark)
     products = t.products.dropDuplicates(["product_key"])
