@@ -211,3 +211,16 @@ def test_hourly_partial_rows_are_written_once(spark, scratch):
     stream_hourly_arrivals(spark, _landing(spark, scratch, rows, 2), f"{scratch}/partials", f"{scratch}/hourly", f"{scratch}/ckpt")
     assert sum(r.row_count for r in read_hourly_arrivals(spark, f"{scratch}/hourly").collect()) == len(rows)
     assert sorted(p.name for p in Path(scratch, "partials").iterdir()) == ["batch_id=0", "batch_id=1"]
+
+
+def test_folders_of_blocks_are_listed_by_few_tasks(spark, scratch):
+    keyed = spark.createDataFrame(_rows(), ORDER_LINES).where(F.col("order_number").isNotNull())
+    target = f"{scratch}/target"
+    blocks = upsert_latest(keyed, target, block_size=1)
+    spark.sparkContext.setJobGroup("listing", "folders of blocks")
+    assert read_target(spark, target, blocks) is not None
+    spark.sparkContext.setJobGroup("", "")
+    jobs = spark.sparkContext.statusTracker()
+    stages = [stage for job in jobs.getJobIdsForGroup("listing") for stage in jobs.getJobInfo(job).stageIds]
+    tasks = [jobs.getStageInfo(stage).numTasks for stage in stages]
+    assert len(blocks) == 39 and tasks and max(tasks) <= 32

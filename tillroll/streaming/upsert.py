@@ -20,11 +20,13 @@ table that the next run repairs; re-applying a finished commit changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators.lines import latest_versions
 from tillroll.sources.checkpoints import ensure_checkpoint_dir
@@ -34,6 +36,13 @@ from tillroll.sources.schemas import ORDER_LINES
 # a million orders make blocks of tens of megabytes.
 DEFAULT_BLOCK_SIZE = 1_000_000
 
+# How a table's commit record looks.
+COMMIT_RECORD = "staged string, partition_cols string, state string"
+
+# Tasks that list the folders of a table. By default each folder is a task of its own.
+LISTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS = 32
+
 # Orders that are merged in one task at least: a larger block is dealt to several.
 ORDERS_TOGETHER = 100_000
 
@@ -43,26 +52,43 @@ def order_block(block_size: int) -> F.Column:
     return F.floor(F.col("order_number") / F.lit(block_size)).cast("long")
 
 
+@contextmanager
+def _listed_together(spark: SparkSession) -> Iterator[None]:
+    """Tables read within this scope are listed by few tasks, many folders in each."""
+    before = spark.conf.get(LISTING)
+    spark.conf.set(LISTING, str(LISTING_TASKS))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING, before)
+
+
 def read_target(spark: SparkSession, path: str, blocks: Sequence[int] | None = None) -> DataFrame | None:
     """The current-lines table at ``path`` in its declared columns, or None
     if nothing was written yet. Of ``blocks``, if given, only their folders are listed."""
     folders = path if blocks is None else f"{path}/order_block={{{','.join(map(str, blocks))}}}"
+    schema = T.StructType([*ORDER_LINES, T.StructField("order_block", T.LongType())])
     try:
-        df = spark.read.option("basePath", path).parquet(folders)
+        with _listed_together(spark):
+            df = spark.read.schema(schema).option("basePath", path).parquet(folders)
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without data files
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
     return df.select(*ORDER_LINES.fieldNames(), "order_block")
 
 
-def _last_staged(spark: SparkSession, path: str) -> str | None:
+def _commit_records(spark: SparkSession, path: str) -> list[Row]:
     try:
-        rows = spark.read.parquet(f"{path}/_commit").collect()
+        return spark.read.schema(COMMIT_RECORD).parquet(f"{path}/_commit").collect()
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without data files
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return []
+
+
+def _last_staged(spark: SparkSession, path: str) -> str | None:
+    rows = _commit_records(spark, path)
     return rows[0].staged if rows else None
 
 
@@ -93,22 +119,15 @@ def _overwrite_partitions(spark: SparkSession, staged: str, path: str, partition
 
 
 def _record_commit(spark: SparkSession, path: str, staged: str, partition_cols: str, state: str) -> None:
-    record = spark.createDataFrame(
-        [(staged, partition_cols, state)], "staged string, partition_cols string, state string"
-    )
-    record.coalesce(1).write.mode("overwrite").parquet(f"{path}/_commit")
+    # Literals, not rows made in Python, which would start a worker for each record.
+    values = F.lit(staged).alias("staged"), F.lit(partition_cols).alias("partition_cols"), F.lit(state).alias("state")
+    spark.range(0, 1, 1, 1).select(*values).write.mode("overwrite").parquet(f"{path}/_commit")
 
 
 def recover_pending_commit(spark: SparkSession, path: str) -> bool:
     """Re-apply a partition overwrite of ``path`` that was recorded but not
     marked done; return True if one was re-applied."""
-    try:
-        rows = spark.read.parquet(f"{path}/_commit").collect()
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without data files
-            raise
-        return False
-    pending = [r for r in rows if r.state == "pending"]
+    pending = [r for r in _commit_records(spark, path) if r.state == "pending"]
     for r in pending:
         _overwrite_partitions(spark, r.staged, path, r.partition_cols)
         _record_commit(spark, path, r.staged, r.partition_cols, "committed")
